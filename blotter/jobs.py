@@ -11,8 +11,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.plans import analytics
+from blotter.operators.aggregates import high_water_mark
+from blotter.plans import analytics, approximate, feed_audit, loading, merge, passengers
+from blotter.session import new_run_folder
+from blotter.sources.files import read_curated, write_partitioned
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -124,3 +128,189 @@ def area_district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_crime_ids_in_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report numbers stored more than once in the main table."""
     return analytics.duplicate_crime_ids_in_main(_main(spark, data_dir))
+
+
+# --- loading the main table --------------------------------------------------
+
+def _seeded_target(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str, DataFrame]:
+    """A fresh run folder and a main table in it seeded from ``incident_main``."""
+    run = new_run_folder(spark, label)
+    target = posixpath.join(run, "main")
+    seed = _main(spark, data_dir)
+    loading.seed_main_table(seed, target)
+    return run, target, seed
+
+
+def seed_main_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the main table from the curated seed, partitioned by report date,
+    and read it back in curated column order."""
+    run = new_run_folder(spark, "seed")
+    target = posixpath.join(run, "main")
+    loading.seed_main_table(_main(spark, data_dir), target)
+    return read_curated(spark, target)
+
+
+def first_export_id(feed: DataFrame) -> int:
+    """The export that landed first (ties: the smaller id)."""
+    return feed.orderBy("landed_at", "export_id").select("export_id").first()["export_id"]
+
+
+def daily_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first-landed export into a seeded main table; the appended rows."""
+    feed = read_input(spark, data_dir, "incident_feed")
+    export = feed.where(F.col("export_id") == F.lit(first_export_id(feed)))
+    run, target, seed = _seeded_target(spark, data_dir, "daily-load")
+    seed_mark = high_water_mark(read_curated(spark, target), "DATE_REPORTED")
+    loading.daily_load(export, run, target)
+    return loading.appended_rows(spark, target, seed_mark, seed)
+
+
+def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill July-December 2023 of the history into a seeded main table."""
+    history = read_input(spark, data_dir, "incident_history")
+    _, target, seed = _seeded_target(spark, data_dir, "backfill")
+    seed_mark = high_water_mark(read_curated(spark, target), "DATE_REPORTED")
+    loading.backfill(history, 2023, loading.SECOND_HALF, target)
+    return loading.appended_rows(spark, target, seed_mark, seed)
+
+
+def backfill_all_half_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the 2022 and 2023 half-years oldest first; all appended rows."""
+    history = read_input(spark, data_dir, "incident_history")
+    _, target, seed = _seeded_target(spark, data_dir, "backfill-all")
+    seed_mark = high_water_mark(read_curated(spark, target), "DATE_REPORTED")
+    loading.backfill_all(history, loading.history_slices([2022, 2023]), target)
+    return loading.appended_rows(spark, target, seed_mark, seed)
+
+
+def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main table's latest report date and its row count, as one row."""
+    return _main(spark, data_dir).agg(F.max("DATE_REPORTED").alias("mark"),
+                                      F.count(F.lit(1)).alias("rows"))
+
+
+def _seed_mark(spark: SparkSession, data_dir: str):
+    return high_water_mark(_main(spark, data_dir).select("DATE_REPORTED"), "DATE_REPORTED")
+
+
+def new_rows_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export in landing order: the mark it met and the rows the gate passed."""
+    feed = read_input(spark, data_dir, "incident_feed")
+    return loading.new_rows_per_export(feed, _seed_mark(spark, data_dir))
+
+
+def late_rows_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows the incremental load turns away, with the rejecting mark."""
+    feed = read_input(spark, data_dir, "incident_feed")
+    return loading.late_rows_rejected(feed, _seed_mark(spark, data_dir))
+
+
+def upsert_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the main table keyed by report number; write the
+    merged table partitioned by report date and read it back."""
+    feed = read_input(spark, data_dir, "incident_feed")
+    merged = merge.latest_by_id(feed, _main(spark, data_dir)).checkpoint(eager=True)
+    merge.check_unique_ids(merged)
+    target = posixpath.join(new_run_folder(spark, "upsert"), "main")
+    write_partitioned(merged, target, mode="overwrite")
+    return read_curated(spark, target)
+
+
+# --- feed audits ---------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "incident_feed")
+
+
+def normalize_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate every history row, NULL cells left NULL."""
+    from blotter.plans.normalize import normalize_incidents as curate
+    return curate(read_input(spark, data_dir, "incident_history"))
+
+
+def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate every feed row the daily way (blanks to ''), keeping delivery columns."""
+    from blotter.plans.normalize import normalize_export
+    return normalize_export(_feed(spark, data_dir), carry=("export_id", "landed_at"))
+
+
+def blank_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How missing cells are spelled, per feed column."""
+    return feed_audit.blank_value_profile(_feed(spark, data_dir))
+
+
+def unparseable_dates_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write feed rows with unreadable report dates to a quarantine folder and
+    return them read back."""
+    out = posixpath.join(new_run_folder(spark, "quarantine"), "quarantine")
+    feed_audit.unparseable_dates(_feed(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def export_archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive name and row count per export."""
+    return feed_audit.export_archive_names(_feed(spark, data_dir))
+
+
+def export_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per delivered export."""
+    return feed_audit.export_delivery_summary(_feed(spark, data_dir))
+
+
+def feed_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime codes delivered with more than one description."""
+    return feed_audit.feed_code_conflicts(_feed(spark, data_dir))
+
+
+def mocode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows per method-of-operation code."""
+    return feed_audit.mocode_frequency(_feed(spark, data_dir))
+
+
+def amended_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report numbers delivered in more than one version."""
+    return feed_audit.amended_reports(_feed(spark, data_dir))
+
+
+def replayed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports delivered again with exactly the same rows."""
+    return feed_audit.replayed_exports(_feed(spark, data_dir))
+
+
+# --- estimates -------------------------------------------------------------------
+
+def approx_distinct_locations_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct addresses per area."""
+    return approximate.approx_distinct_locations_per_area(_main(spark, data_dir))
+
+
+def approx_victim_age_quartiles_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate victim-age quartiles per area."""
+    return approximate.approx_victim_age_quartiles_by_area(_main(spark, data_dir))
+
+
+def approx_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter addresses with bounded overestimates."""
+    return approximate.approx_top_locations(_main(spark, data_dir))
+
+
+# --- passengers ----------------------------------------------------------------------
+
+def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "passengers")
+
+
+def upper_median_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact upper median of each numeric passenger column."""
+    return passengers.upper_median_by_column(_passengers(spark, data_dir))
+
+
+def passenger_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill numeric passenger gaps with upper medians, write CSV, read it back."""
+    out = posixpath.join(new_run_folder(spark, "imputed"), "passengers_clean")
+    return passengers.export_imputed_passengers(_passengers(spark, data_dir), out)
+
+
+def passenger_survival_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate per class and sex."""
+    return passengers.survival_by_group(_passengers(spark, data_dir))
