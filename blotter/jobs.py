@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.aggregates import high_water_mark
+from blotter.operators import aggregates
 from blotter.plans import analytics, approximate, feed_audit, loading, merge, passengers
 from blotter.session import new_run_folder
 from blotter.sources.files import read_curated, write_partitioned
@@ -160,7 +160,7 @@ def daily_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_input(spark, data_dir, "incident_feed")
     export = feed.where(F.col("export_id") == F.lit(first_export_id(feed)))
     run, target, seed = _seeded_target(spark, data_dir, "daily-load")
-    seed_mark = high_water_mark(read_curated(spark, target), "DATE_REPORTED")
+    seed_mark = loading.current_mark(spark, target)
     loading.daily_load(export, run, target)
     return loading.appended_rows(spark, target, seed_mark, seed)
 
@@ -169,7 +169,7 @@ def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill July-December 2023 of the history into a seeded main table."""
     history = read_input(spark, data_dir, "incident_history")
     _, target, seed = _seeded_target(spark, data_dir, "backfill")
-    seed_mark = high_water_mark(read_curated(spark, target), "DATE_REPORTED")
+    seed_mark = loading.current_mark(spark, target)
     loading.backfill(history, 2023, loading.SECOND_HALF, target)
     return loading.appended_rows(spark, target, seed_mark, seed)
 
@@ -178,19 +178,19 @@ def backfill_all_half_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the 2022 and 2023 half-years oldest first; all appended rows."""
     history = read_input(spark, data_dir, "incident_history")
     _, target, seed = _seeded_target(spark, data_dir, "backfill-all")
-    seed_mark = high_water_mark(read_curated(spark, target), "DATE_REPORTED")
+    seed_mark = loading.current_mark(spark, target)
     loading.backfill_all(history, loading.history_slices([2022, 2023]), target)
     return loading.appended_rows(spark, target, seed_mark, seed)
 
 
-def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main table's latest report date and its row count, as one row."""
     return _main(spark, data_dir).agg(F.max("DATE_REPORTED").alias("mark"),
                                       F.count(F.lit(1)).alias("rows"))
 
 
 def _seed_mark(spark: SparkSession, data_dir: str):
-    return high_water_mark(_main(spark, data_dir).select("DATE_REPORTED"), "DATE_REPORTED")
+    return aggregates.high_water_mark(_main(spark, data_dir).select("DATE_REPORTED"), "DATE_REPORTED")
 
 
 def new_rows_per_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ small dates, so no single task receives a whole skewed day.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +113,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folders(spark: SparkSession, path: str, partition_col: str) -> dict[str, str]:
+    """Partition value (as text) to folder, from one listing of the table's root.
+
+    Only the top level is listed, so this costs one file-system call however
+    many files the table holds; the listing crosses into Python as one string.
+    The NULL partition is left out.
+    """
+    if not path_exists(spark, path):
+        return {}
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = jvm.org.apache.hadoop.fs.Path(root, f"{partition_col}=*")
+    statuses = fs.globStatus(pattern)
+    if statuses is None:
+        return {}
+    # Partition values are escaped in folder names, so a path holds no ','.
+    listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(
+        jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    prefix = f"{partition_col}="
+    found: dict[str, str] = {}
+    for folder in listed.strip("{}").split(","):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith(prefix):
+            value = unescape_partition_value(name[len(prefix):])
+            if value != NULL_PARTITION:
+                found[value] = folder
+    return found
+
+
+def unescape_partition_value(text: str) -> str:
+    """Undo the ``%XX`` escaping Spark applies to partition folder names."""
+    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
+
+
+def partition_has_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether a partition folder holds at least one row."""
+    return len(spark.read.parquet(folder).limit(1).collect()) > 0
+
+
 def read_main_table(spark: SparkSession, path: str,
                     schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
     """Read the curated main table in its declared column order.
