@@ -206,14 +206,19 @@ def late_rows_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the main table keyed by report number; write the
-    merged table partitioned by report date and read it back."""
+    """Merge the feed into the main table keyed by report number and write the
+    merged table partitioned by report date.
+
+    The merge is checkpointed once, so the conflict check and the write both
+    read the checkpoint instead of recomputing the merge; the checkpoint is
+    also what is returned.
+    """
     feed = read_input(spark, data_dir, "incident_feed")
     merged = merge.latest_by_id(feed, _main(spark, data_dir)).checkpoint(eager=True)
     merge.check_unique_ids(merged)
     target = posixpath.join(new_run_folder(spark, "upsert"), "main")
     write_partitioned(merged, target, mode="overwrite")
-    return read_curated(spark, target)
+    return merged
 
 
 # --- feed audits ---------------------------------------------------------------
@@ -314,3 +319,23 @@ def passenger_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame
 def passenger_survival_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per class and sex."""
     return passengers.survival_by_group(_passengers(spark, data_dir))
+
+
+# --- models ------------------------------------------------------------------------
+
+def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten k-means hotspots of incident positions, with centres and sizes."""
+    from blotter.plans.models import hotspot_clusters as clusters
+    return clusters(_main(spark, data_dir))
+
+
+def case_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out arrest-or-closure predictions from report fields."""
+    from blotter.plans.models import case_outcome_classifier as classifier
+    return classifier(_main(spark, data_dir))
+
+
+def survival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out survival probabilities from the passenger list."""
+    from blotter.plans.models import survival_classifier as classifier
+    return classifier(_passengers(spark, data_dir))

@@ -175,6 +175,23 @@ def read_main_table(spark: SparkSession, path: str,
     return df.select(*[F.col(c) for c in schema.fieldNames()])
 
 
+def read_partitions_after(spark: SparkSession, path: str, after: str,
+                          partition_col: str = PARTITION_COLUMN,
+                          schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
+    """Rows of the partitions whose value is greater than ``after`` (as text).
+
+    The partition folders are chosen from one listing of the table's root and
+    only they are read, so reading the newest days of a long history lists
+    and opens only those days' files.
+    """
+    folders = partition_folders(spark, path, partition_col)
+    chosen = [folders[v] for v in sorted(folders) if v > after]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", path).parquet(*chosen)
+    return df.select(*[F.col(c) for c in schema.fieldNames()])
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The main table at ``path`` with the 25 curated columns in table order."""
     return read_main_table(spark, path).select(*CURATED_COLUMNS)

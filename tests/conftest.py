@@ -27,6 +27,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
+               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "4")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
