@@ -82,12 +82,18 @@ def cast_int_lenient(c: Column | str) -> Column:
     ``''``) and values outside 32 bits give NULL.
     """
     whole = F.regexp_extract(_col(c).cast("string"), LENIENT_INT_SHAPE, 1)
-    return whole.try_cast("int")
+    # Text that does not match extracts as ''; skipping the cast for it avoids
+    # the cost of a failed conversion on every blank cell.
+    return F.when(whole != F.lit(""), whole.try_cast("int"))
 
 
 def cast_float_lenient(c: Column | str) -> Column:
-    """Text to a 32-bit float; ``nan`` is NaN, ``1e2`` is 100, junk is NULL."""
-    return _col(c).cast("string").try_cast("float")
+    """Text to a 32-bit float; ``nan`` is NaN, ``1e2`` is 100, junk is NULL.
+
+    Blank text is NULL without attempting the conversion.
+    """
+    text = _col(c).cast("string")
+    return F.when(F.trim(text) != F.lit(""), text.try_cast("float"))
 
 
 def zero_to_null(c: Column | str, sentinel: int = 0) -> Column:

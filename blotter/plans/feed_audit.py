@@ -28,23 +28,24 @@ def report_row(feed: DataFrame) -> Column:
 def blank_value_profile(feed: DataFrame) -> DataFrame:
     """For each report column, how many cells are NULL, '', 'nan' and 'None'.
 
-    One scan computes all 112 counts; the single result row is then turned
-    into one row per column.
+    Each row is unpivoted into one (column, kind) pair per report column inside
+    the scan's stage, and counted per column with map-side partial
+    aggregation: 28 small groups per task, whatever the feed's size.
     """
     df = _feed(feed)
-    aggs = []
-    for i, c in enumerate(FEED_COLUMNS):
+
+    def kind(c: str) -> Column:
         col = F.col(c)
-        aggs += [F.count(F.when(col.isNull(), 1)).alias(f"n{i}"),
-                 F.count(F.when(col == F.lit(""), 1)).alias(f"e{i}"),
-                 F.count(F.when(col == F.lit("nan"), 1)).alias(f"a{i}"),
-                 F.count(F.when(col == F.lit("None"), 1)).alias(f"o{i}")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"),
-                              F.col(f"e{i}").alias("empty"), F.col(f"a{i}").alias("nan_text"),
-                              F.col(f"o{i}").alias("none_text"))
-                     for i, c in enumerate(FEED_COLUMNS)])
-    return wide.select(F.inline(rows))
+        return (F.when(col.isNull(), F.lit(1)).when(col == F.lit(""), F.lit(2))
+                .when(col == F.lit("nan"), F.lit(3)).when(col == F.lit("None"), F.lit(4))
+                .otherwise(F.lit(0)))
+
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), kind(c).alias("kind")) for c in FEED_COLUMNS])))
+    counts = cells.groupBy("column_name").agg(
+        *[F.count(F.when(F.col("kind") == F.lit(k), 1)).alias(name)
+          for k, name in ((1, "nulls"), (2, "empty"), (3, "nan_text"), (4, "none_text"))])
+    return counts
 
 
 def unparseable_dates(feed: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ small dates, so no single task receives a whole skewed day.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,34 +77,41 @@ def write_staging(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _without_success_marker(spark: SparkSession) -> None:
-    # An append that passes no row must leave the table untouched, marker included.
-    spark.sparkContext._jsc.hadoopConfiguration().set(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+@contextmanager
+def _without_success_marker(spark: SparkSession) -> Iterator[None]:
+    """Write no ``_SUCCESS`` marker inside the block, so an append that passes
+    no row leaves the table untouched; the previous setting is restored."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    previous = conf.get(key)
+    conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            conf.unset(key)
+        else:
+            conf.set(key, previous)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN,
-                      mode: str = "append") -> int:
-    """Write ``df`` partitioned by ``partition_col`` and return the rows written.
+                      mode: str = "append") -> None:
+    """Write ``df`` partitioned by ``partition_col``.
 
-    The count is observed during the write itself, placed after the rebalance
-    so it is reported (as 0) even when no row passes. An append of no rows
+    An AQE ``rebalance`` on the partition column keeps each value's rows
+    together and splits a hot value over several tasks. An append of no rows
     creates no file.
     """
-    spark = df.sparkSession
-    _without_success_marker(spark)
-    observation = Observation(f"write_{partition_col}")
-    out = df.hint("rebalance", partition_col).observe(observation, F.count(F.lit(1)).alias("rows"))
-    out.write.mode(mode).partitionBy(partition_col).parquet(path)
-    return int(observation.get["rows"])
+    with _without_success_marker(df.sparkSession):
+        df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
-def create_partitioned_table(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> int:
+def create_partitioned_table(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> None:
     """Create or replace the table at ``path`` from ``df``, partitioned by date.
 
     Rows with a NULL partition value form their own partition.
     """
-    return write_partitioned(df, path, partition_col, mode="overwrite")
+    write_partitioned(df, path, partition_col, mode="overwrite")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
