@@ -21,9 +21,9 @@ def latest_by_id(feed: DataFrame, main: DataFrame) -> DataFrame:
     Feed rows are blank-filled and normalized like the daily load, without the
     date gate. Candidates from both sources get a priority; the best priority
     per id comes from a pre-aggregated ``groupBy`` and is joined back (AQE
-    splits a hot id in that join). Exact repeats collapse in a final
-    de-duplication that reuses the join's partitioning by id. The result can
-    still hold two rows for an id; ``check_unique_ids`` rejects those.
+    splits a hot id in that join, or broadcasts the best priorities when they
+    are small). Exact repeats then collapse in one de-duplication. The result
+    can still hold two rows for an id; ``check_unique_ids`` rejects those.
     """
     feed_rows = normalize_export(feed, carry=("export_id", "landed_at")).select(
         *CURATED_COLUMNS, F.lit(1).alias("src"), "landed_at", "export_id")
