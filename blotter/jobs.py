@@ -217,7 +217,7 @@ def upsert_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge.latest_by_id(feed, _main(spark, data_dir)).checkpoint(eager=True)
     merge.check_unique_ids(merged)
     target = posixpath.join(new_run_folder(spark, "upsert"), "main")
-    write_partitioned(merged, target, mode="overwrite")
+    write_partitioned(merged, target, mode="errorifexists")
     return merged
 
 
@@ -248,7 +248,7 @@ def unparseable_dates_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     """Write feed rows with unreadable report dates to a quarantine folder and
     return them read back."""
     out = posixpath.join(new_run_folder(spark, "quarantine"), "quarantine")
-    feed_audit.unparseable_dates(_feed(spark, data_dir)).write.mode("overwrite").parquet(out)
+    feed_audit.unparseable_dates(_feed(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

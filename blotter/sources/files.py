@@ -9,7 +9,10 @@ small dates, so no single task receives a whole skewed day.
 
 from __future__ import annotations
 
+import datetime as dt
+import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -51,8 +54,11 @@ def read_csv_inferred(spark: SparkSession, location: str | list[str]) -> DataFra
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header row (a folder of part files)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a table as CSV with a header row (a folder of part files).
+
+    The folder must not exist yet: nothing already stored is ever replaced.
+    """
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
@@ -72,9 +78,18 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.sparkSession.sql(sql)
 
 
-def write_staging(df: DataFrame, path: str) -> None:
-    """Replace the staging copy at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new snapshot under ``folder`` and return its path.
+
+    Each call writes a fresh sub-folder named by time and a unique suffix, so a
+    newer copy supersedes an older one without deleting it; the newest
+    snapshot is the current one. Expiring old snapshots is left to the
+    storage's retention rules.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    path = posixpath.join(folder, f"{stamp}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 @contextmanager
@@ -107,11 +122,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_C
 
 
 def create_partitioned_table(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> None:
-    """Create or replace the table at ``path`` from ``df``, partitioned by date.
+    """Create the table at ``path`` from ``df``, partitioned by date.
 
-    Rows with a NULL partition value form their own partition.
+    Rows with a NULL partition value form their own partition. The path must
+    not hold a table yet: to replace a table, create the new one at a new path
+    and point readers at it, so no stored data is ever deleted.
     """
-    write_partitioned(df, path, partition_col, mode="overwrite")
+    write_partitioned(df, path, partition_col, mode="errorifexists")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -76,7 +76,7 @@ def test_load_sheet_export(spark, scratch_dir):
         [tuple(["0", dt.date(2024, 1, 1)] + [None] * 23)], loading.CURATED_SCHEMA), target)
     report = loading.load_sheet_export(spark, path, scratch_dir, target)
     assert report.mark == dt.date(2024, 1, 1) and report.appended == 1
-    assert report.archive.endswith("historical_data/20231231_20240102")
+    assert "/historical_data/20231231_20240102/" in report.archive
 
 
 def test_column_checks(spark):
