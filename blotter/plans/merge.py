@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.plans.loading import conform_curated
@@ -26,20 +28,40 @@ def latest_by_id(feed: DataFrame, main: DataFrame) -> DataFrame:
     can still hold two rows for an id; ``check_unique_ids`` rejects those.
     """
     feed_rows = normalize_export(feed, carry=("export_id", "landed_at")).select(
-        *CURATED_COLUMNS, F.lit(1).alias("src"), "landed_at", "export_id")
+        *CURATED_COLUMNS, delivery_priority(F.col("landed_at"), F.col("export_id")).alias("priority"))
     main_rows = conform_curated(main).select(
-        *CURATED_COLUMNS, F.lit(0).alias("src"),
-        F.lit(None).cast(feed_rows.schema["landed_at"].dataType).alias("landed_at"),
-        F.lit(None).cast("bigint").alias("export_id"))
+        *CURATED_COLUMNS, F.lit(None).cast(PRIORITY_TYPE).alias("priority"))
     candidates = feed_rows.unionByName(main_rows)
-    best = (candidates.groupBy("CRIME_ID")
-            .agg(F.max(F.struct("src", "landed_at", "export_id")).alias("best"))
-            .select(F.col("CRIME_ID").alias("best_id"), "best.*"))
-    same = ((candidates["CRIME_ID"] == best["best_id"]) & (candidates["src"] == best["src"])
-            & candidates["landed_at"].eqNullSafe(best["landed_at"])
-            & candidates["export_id"].eqNullSafe(best["export_id"]))
+    best = (candidates.groupBy("CRIME_ID").agg(F.max("priority").alias("best"))
+            .withColumnRenamed("CRIME_ID", "best_id"))
+    same = (candidates["CRIME_ID"] == best["best_id"]) & candidates["priority"].eqNullSafe(best["best"])
     kept = candidates.join(best, same, "left_semi")
-    return kept.dropDuplicates([*CURATED_COLUMNS, "src", "landed_at", "export_id"]).select(*CURATED_COLUMNS)
+    return kept.dropDuplicates([*CURATED_COLUMNS, "priority"]).select(*CURATED_COLUMNS)
+
+
+# Priorities are decimals so the best one per id is a plain ``max`` that Spark
+# runs as a hash aggregate; main-table rows have none (NULL) and lose to any
+# delivered version.
+PRIORITY_TYPE = "decimal(38,0)"
+_MICROS_PER_DAY = 86_400_000_000
+_EXPORT_ID_OFFSET = 2 ** 63
+
+
+def delivery_priority(landed_at: Column, export_id: Column) -> Column:
+    """Order deliveries by landing time, then export id, as one decimal.
+
+    The landing time is turned into microseconds from its calendar fields, so
+    the order does not depend on the session time zone; the export id (any
+    64-bit value) fills the lower 20 digits.
+    """
+    day = F.unix_date(F.to_date(landed_at)).cast("decimal(38,0)")
+    micros_of_day = (F.hour(landed_at).cast("bigint") * F.lit(3_600_000_000)
+                     + F.minute(landed_at).cast("bigint") * F.lit(60_000_000)
+                     + (F.date_part(F.lit("SECOND"), landed_at) * F.lit(1_000_000)).cast("bigint"))
+    micros = day * F.lit(_MICROS_PER_DAY) + micros_of_day.cast("decimal(38,0)")
+    return (micros * F.lit(Decimal(10 ** 20)).cast("decimal(38,0)")
+            + (export_id.cast("decimal(38,0)") + F.lit(Decimal(_EXPORT_ID_OFFSET)).cast("decimal(38,0)"))
+            ).cast(PRIORITY_TYPE)
 
 
 def conflicting_ids(merged: DataFrame) -> DataFrame:
