@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 from blotter.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PARTITION_COLUMN
 
 # CSV dialect of the exports: a header row, double quotes doubled inside quoted
-# cells, and cells that may span lines.
-CSV_OPTIONS: dict[str, str] = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# cells, cells that may span lines, and white space kept as sent (Spark's CSV
+# writer trims it by default).
+CSV_OPTIONS: dict[str, str] = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+                               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_sheet_exports(spark: SparkSession, location: str | list[str],

@@ -38,7 +38,7 @@ def write_sheet(path, rows, header=RAW_COLUMNS):
             writer.writerow(row)
 
 
-def sheet_row(dr_no, date_text, desc="FRAUD, \"ONLINE\"", location="100 MAIN ST\nREAR"):
+def sheet_row(dr_no, date_text, desc="FRAUD, \"ONLINE\" ", location="  100 MAIN ST\nREAR"):
     cells = dict.fromkeys(RAW_COLUMNS, "")
     cells.update({"DR_NO": dr_no, "Date Rptd": date_text, "DATE OCC": date_text, "TIME OCC": "845",
                   "AREA": "07", "Crm Cd": "662", "Crm Cd Desc": desc, "Vict Sex": "F",
@@ -53,7 +53,7 @@ def test_sheet_export_round_trip_keeps_text(spark, scratch_dir):
     assert df.columns == list(RAW_COLUMNS)
     row = df.first()
     assert row["DR_NO"] == "0012" and row["AREA"] == "07"
-    assert row["Crm Cd Desc"] == 'FRAUD, "ONLINE"' and row["LOCATION"] == "100 MAIN ST\nREAR"
+    assert row["Crm Cd Desc"] == 'FRAUD, "ONLINE" ' and row["LOCATION"] == "  100 MAIN ST\nREAR"
     out = os.path.join(scratch_dir, "copy")
     write_csv(df, out)
     back = read_sheet_exports(spark, out).first()
