@@ -8,6 +8,7 @@ under ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from blotter.session import new_run_folder
 from blotter.sources.files import read_curated, write_partitioned
 
 
+log = logging.getLogger(__name__)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table of ``data_dir``."""
     return spark.read.parquet(posixpath.join(data_dir, f"{table}.parquet"))
@@ -161,7 +165,9 @@ def daily_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     export = feed.where(F.col("export_id") == F.lit(first_export_id(feed)))
     run, target, seed = _seeded_target(spark, data_dir, "daily-load")
     seed_mark = loading.current_mark(spark, target)
-    loading.daily_load(export, run, target)
+    report = loading.daily_load(export, run, target)
+    log.info("daily load: mark %s, %s of %s rows appended, archived at %s",
+             report.mark, report.appended, report.rows_in, report.archive)
     return loading.appended_rows(spark, target, seed_mark, seed)
 
 
@@ -170,7 +176,8 @@ def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_input(spark, data_dir, "incident_history")
     _, target, seed = _seeded_target(spark, data_dir, "backfill")
     seed_mark = loading.current_mark(spark, target)
-    loading.backfill(history, 2023, loading.SECOND_HALF, target)
+    report = loading.backfill(history, 2023, loading.SECOND_HALF, target)
+    log.info("backfill 2023 07-12: mark %s, %s rows appended", report.mark, report.appended)
     return loading.appended_rows(spark, target, seed_mark, seed)
 
 
@@ -179,7 +186,10 @@ def backfill_all_half_years(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_input(spark, data_dir, "incident_history")
     _, target, seed = _seeded_target(spark, data_dir, "backfill-all")
     seed_mark = loading.current_mark(spark, target)
-    loading.backfill_all(history, loading.history_slices([2022, 2023]), target)
+    slices = loading.history_slices([2022, 2023])
+    for (year, months), report in zip(slices, loading.backfill_all(history, slices, target)):
+        log.info("backfill %s %s-%s: mark %s, %s rows appended",
+                 year, months[0], months[-1], report.mark, report.appended)
     return loading.appended_rows(spark, target, seed_mark, seed)
 
 
