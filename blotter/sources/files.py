@@ -111,6 +111,26 @@ def _without_success_marker(spark: SparkSession) -> Iterator[None]:
             conf.set(key, previous)
 
 
+@contextmanager
+def _sql_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set one SQL setting inside the block and restore it afterwards."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+# Smallest partition AQE may leave when it merges the rebalanced partitions of
+# a partitioned write. Writing many dates costs per file, not per byte, so
+# small inputs keep several writers instead of being merged into one task.
+WRITE_MIN_PARTITION_SIZE = "256KB"
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN,
                       mode: str = "append") -> None:
     """Write ``df`` partitioned by ``partition_col``.
@@ -119,7 +139,9 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_C
     together and splits a hot value over several tasks. An append of no rows
     creates no file.
     """
-    with _without_success_marker(df.sparkSession):
+    spark = df.sparkSession
+    with _without_success_marker(spark), _sql_conf(
+            spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE):
         df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
