@@ -31,3 +31,17 @@ def test_dashboard_scans_read_only_needed_columns(spark):
     plan = plan_of(analytics.cyber_by_area(main))
     assert "ReadSchema: struct<AREA_ID:int,CRIME_TYPE_ID:int>" in plan
     assert "PushedFilters: [In(CRIME_TYPE_ID" in plan
+
+
+def test_gate_scans_the_feed_once_after_its_summary(spark):
+    import datetime as dt
+    feed = spark.read.parquet(os.path.join(data_root(), "sf0.01", "incident_feed.parquet"))
+    plan = plan_of(loading.new_rows_per_export(feed, dt.date(2023, 6, 30)))
+    assert plan.count("FileScan parquet") == 1
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_top_k_is_a_distributed_take_ordered(spark):
+    main = spark.read.parquet(os.path.join(data_root(), "sf0.01", "incident_main.parquet"))
+    assert "TakeOrderedAndProject" in plan_of(analytics.premises_top_k(main))
+    assert "TakeOrderedAndProject" in plan_of(analytics.location_hotspots(main))
