@@ -183,17 +183,21 @@ def partition_folders(spark: SparkSession, path: str, partition_col: str) -> dic
     statuses = fs.globStatus(pattern)
     if statuses is None:
         return {}
-    # Partition values are escaped in folder names, so a path holds no ','.
-    listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(
-        jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    # The paths cross into Python as one string, "{path1,path2,...}". Every
+    # path starts with the qualified root, so splitting on ",<root>/" keeps
+    # commas inside the root or the values intact.
+    listed = str(jvm.org.apache.commons.lang3.ArrayUtils.toString(
+        jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)))
+    root_uri = str(fs.makeQualified(root).toString()).rstrip("/") + "/"
+    body = listed[1:-1]
+    names = [part.removeprefix(root_uri) for part in body.split("," + root_uri)] if body else []
     prefix = f"{partition_col}="
     found: dict[str, str] = {}
-    for folder in listed.strip("{}").split(","):
-        name = folder.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith(prefix):
+    for name in names:
+        if name.startswith(prefix) and "/" not in name:
             value = unescape_partition_value(name[len(prefix):])
             if value != NULL_PARTITION:
-                found[value] = folder
+                found[value] = root_uri + name
     return found
 
 
