@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.missing import impute_upper_median, upper_median_row
 from blotter.schemas import PASSENGER_NUMERIC_COLUMNS
-from blotter.sources.files import write_csv
+from blotter.sources.files import CSV_OPTIONS, write_csv
 
 
 def upper_median_by_column(passengers: DataFrame,
@@ -31,7 +31,7 @@ def export_imputed_passengers(passengers: DataFrame, path: str,
     filled = impute_passengers(passengers, columns)
     write_csv(filled, path)
     spark = passengers.sparkSession
-    return spark.read.schema(filled.schema).option("header", "true").option("escape", '"').csv(path)
+    return spark.read.schema(filled.schema).options(**CSV_OPTIONS).csv(path)
 
 
 def survival_by_group(passengers: DataFrame) -> DataFrame:
