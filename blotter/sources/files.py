@@ -112,7 +112,7 @@ def _without_success_marker(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _sql_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def sql_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Set one SQL setting inside the block and restore it afterwards."""
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
@@ -140,7 +140,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_C
     creates no file.
     """
     spark = df.sparkSession
-    with _without_success_marker(spark), _sql_conf(
+    with _without_success_marker(spark), sql_conf(
             spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE):
         df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
 
