@@ -6,8 +6,8 @@ document or a sentence ends (or inside an overlong sentence), and the cuts chose
 with the least padding plus penalties for cutting a document. The best earlier cut for each
 place comes from a monotone queue, so the work grows with the number of places.
 
-Partitions are packed independently as they are read, without a shuffle, in runs of about a
-million tokens; the sequence open at the end of a run goes on in the next. At most one
+Partitions are packed independently as they are read, without a shuffle, in runs of a few
+megabytes; the sequence open at the end of a run goes on in the next. At most one
 sequence per partition is padded for want of documents. Null and empty texts consist of the
 end token. Repeated rows and ids are packed like any others.
 """
@@ -18,50 +18,74 @@ import unicodedata
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Penalties in tokens of padding: for ending a sequence after a sentence, and within one.
-SENTENCE_CUT, WORD_CUT = 8, 64
-_RUN_TOKENS, _CACHED_WORDS, _LONGEST_SENTENCE = 1_000_000, 400_000, 256
+SENTENCE_CUT, WORD_CUT = 1, 16
+_RUN_BYTES, _CACHED_WORDS, _LONGEST_SENTENCE = 4_000_000, 1_500_000, 64
 
 
 class Encoder(dict):
     """Token ids of blank-separated pieces of text, each tokenized once and then remembered.
 
-    The tokenizer never joins text across blanks, and it treats a full stop or comma after a
-    letter as a token of its own and upper case as lower case; that makes most pieces known.
+    The tokenizer never joins text across blanks, and it treats punctuation after a letter
+    by itself and upper case as lower case; that makes most pieces known.
+    Unknown words are tokenized together and told apart by the tokens that end a word.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[k for word, k in vocabulary.items() if word.endswith("</w>")]] = True
         self.stops = [int(np.frombuffer(self[mark], "<u4")[-1]) for mark in ".!?"]
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    @staticmethod
+    def _simpler(piece: str) -> tuple[str, str]:
+        """A piece whose tokens, followed by those of the rest, are the given piece's."""
+        if "<|" in piece or "Σ" in piece or not unicodedata.is_normalized("NFC", piece):
+            return piece, ""
+        stem = piece.rstrip(punctuation)
+        if not stem or not stem[-1].isalpha():
+            stem = piece
+        return stem.lower(), piece[len(stem):]
+
     def __missing__(self, piece: str) -> bytes:
-        stem = piece.rstrip(".,")
-        lower = piece.lower()
-        if stem != piece and stem and stem[-1].isalpha():
-            ids = self[stem] + self[piece[len(stem):]]
-        elif lower != piece and "<|" not in piece and "Σ" not in piece and unicodedata.is_normalized("NFC", piece):
-            ids = self[lower]
-        else:
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[piece] = ids
+        simple, rest = self._simpler(piece)
+        self[piece] = ids = self[simple] + self[rest] if simple != piece else self._ids(piece).tobytes()
         return ids
 
-    def ids(self, text: str | None, end_id: int) -> np.ndarray:
-        pieces = (text or "").replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)) + end_id.to_bytes(4, "little"), "<u4")
+    def learn(self, pieces: set[str]) -> None:
+        if len(self) + len(pieces) > _CACHED_WORDS:
+            self.clear()
+        words = list({w for w, _ in map(self._simpler, pieces - self.keys()) if w.isalpha()} - self.keys())
+        if words:
+            ids = self._ids(" ".join(words))
+            last = np.flatnonzero(self.ends[ids]) + 1
+            if len(last) == len(words):
+                whole = ids.tobytes()
+                edges = [0, *(4 * last).tolist()]
+                self.update(zip(words, map(whole.__getitem__, map(slice, edges, edges[1:]))))
+
+    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*pieces))
+        end = end_id.to_bytes(4, "little")
+        return [np.frombuffer(b"".join(map(self.__getitem__, p)) + end, "<u4") for p in pieces]
 
 
 @lru_cache(1)
@@ -163,12 +187,10 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
             return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
         for batch in batches:
-            documents, tokens, first = [], 0, 0
-            for k in range(batch.num_rows):
-                documents.append(encoder.ids(batch.column(1)[k].as_py(), end_id))
-                tokens += len(documents[-1])
-                if tokens >= _RUN_TOKENS or k == batch.num_rows - 1:
-                    yield close(batch.column(0).slice(first, len(documents)), documents)
-                    documents, tokens, first = [], 0, k + 1
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // _RUN_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(edges, edges[1:]):
+                if a < b:
+                    yield close(batch.column(0).slice(a, b - a), encoder.encode(batch.column(1).slice(a, b - a).to_pylist(), end_id))
 
     return source.mapInArrow(run, schema)
