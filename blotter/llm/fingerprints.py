@@ -13,56 +13,70 @@ and empty texts, and those of white space alone, share the empty fingerprint.
 
 from __future__ import annotations
 
+from math import exp, log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 64
-_SPACE = " \t\n\x0b\f\r"
-#: Of a sample's 63 bits: slot 6, sampling value 32, name 24.
-_NAME, _VALUE = 1 << 24, 1 << 32
+_SPACES = "\t\n\x0b\f\r"
+_NAME = 1 << 24
+
+
+def _gamma(steps: int) -> list[float]:
+    """Equally likely values of a gamma variable of shape 2, whose distribution is 1 - (1 + x) exp(-x)."""
+    values = []
+    for k in range(steps):
+        low, high = 0.0, 40.0
+        for _ in range(60):
+            x = (low + high) / 2
+            low, high = (x, high) if 1 - (1 + x) * exp(-x) < (k + 0.5) / steps else (low, x)
+        values.append(low)
+    return values
 
 
-def _uniform(number: Column, place: int) -> Column:
-    """One of three uniform variables in (0, 1) from 63 bits of a hash."""
-    return (F.shiftright(number, 21 * place).bitwiseAND(F.lit(0x1FFFFF)) + 0.5) / float(1 << 21)
+#: The gamma variables are looked up by 8 bits of a shingle's hash each.
+_R = _gamma(256)
+_LOG_C = [log(x) for x in _R]
 
 
-def _sample(shingle: Column, weight: Column, other: Column) -> Column:
-    """Slot, sampling value and name of a weighted shingle as one sortable number."""
-    again = F.xxhash64(other)
-    r = -F.log(_uniform(other, 0) * _uniform(other, 1))
-    c = -F.log(_uniform(again, 0) * _uniform(again, 1))
-    shift = _uniform(again, 2)
-    step = F.floor(F.log(weight) / r + shift)
-    value = F.log(c) - r * (step - shift) - r  # of the form ln(c) - ln(y) - r
-    level = F.least(F.greatest(((value + 64) * (1 << 25)).cast("long"), F.lit(0)), F.lit(_VALUE - 1))
-    name = F.pmod(F.xxhash64(shingle, step), F.lit(_NAME))
-    return (F.pmod(shingle, F.lit(SLOTS)) * F.lit(_VALUE) + level) * F.lit(_NAME) + name
+def _sample(s: Column, weight: Column | None = None) -> Column:
+    """Slot (7 bits with the sign), sampling value (32) and name (24) of a shingle as one sortable
+    number. Of the shingle's 64 bits, 6 choose the slot, 8 + 8 the gamma variables, 18 the uniform
+    one and 24 the name."""
+    r = F.get(F.lit(_R), F.shiftright(s, 6).bitwiseAND(F.lit(255)).cast("int"))
+    log_c = F.get(F.lit(_LOG_C), F.shiftright(s, 14).bitwiseAND(F.lit(255)).cast("int"))
+    above = F.shiftright(s, 22).bitwiseAND(F.lit(0x3FFFF)) / float(1 << 18)  # 1 less the uniform variable
+    name = F.shiftrightunsigned(s, 40)
+    if weight is None:
+        value = log_c - r * above
+    else:
+        step = F.floor(F.log(weight) / r + 1 - above)
+        value = log_c - r * (step + above)
+        name = F.pmod(name + step * 7_368_787, F.lit(_NAME))
+    return F.shiftleft(s, 58).bitwiseXOR(F.shiftleft(((value + 200) * (1 << 23)).cast("long"), 24)).bitwiseXOR(name)
 
 
-def add_fingerprint(df: DataFrame, text: Column | str, name: str = "fingerprint", shingle_words: int = 5) -> DataFrame:
+def add_fingerprint(df: DataFrame, text: str, name: str = "fingerprint", shingle_words: int = 5) -> DataFrame:
     """Add a column with the text's fingerprint: one 8-digit hexadecimal number for each slot in use."""
     kept = [F.col(f"`{c}`") for c in df.columns if c != name]
-    text = F.btrim(F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))), F.lit(_SPACE))
-    words = df.select(*kept, F.split(text, f"[{_SPACE}]+").alias("words_"))
-    size = F.size("words_")
-    hashes = F.transform("words_", lambda w: F.xxhash64(w))
-    numbers = words.select(*kept, F.when(F.get("words_", F.lit(0)) != "", hashes).alias("words_"))
-    windows = F.transform(F.sequence(F.lit(0), F.greatest(size - shingle_words, F.lit(0))), lambda k: F.xxhash64(
-        *(F.get("words_", k + j) for j in range(shingle_words))))
-    shingles = numbers.select(*kept, F.when(F.col("words_").isNotNull(), F.sort_array(windows)).otherwise(
-        F.array().cast("array<bigint>")).alias("all_"))
+    spaced = F.lower(F.coalesce(F.col(text), F.lit("")))
+    for space in _SPACES:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    words = df.select(*kept, F.transform(F.array_remove(F.split(spaced, " "), ""), lambda w: F.xxhash64(w)).alias("words_"))
+    first = F.sequence(F.lit(0), F.greatest(F.size("words_") - shingle_words, F.lit(0)))
+    windows = F.transform(first, lambda k: F.xxhash64(*(F.get("words_", k + j) for j in range(shingle_words))))
+    shingles = words.select(*kept, F.when(F.size("words_") > 0, windows).otherwise(F.array().cast("array<bigint>")).alias("all_"))
+    # Only texts that repeat a shingle need weights.
+    marked = shingles.select(*kept, F.sort_array("all_").alias("all_"), (F.size(F.array_distinct("all_")) < F.size("all_")).alias("weighted_"))
     last = F.filter(F.sequence(F.lit(0), F.size("all_") - 1), lambda k: ~F.get("all_", k).eqNullSafe(F.get("all_", k + 1)))
-    counted = shingles.select(*kept, "all_", last.alias("last_"))
-    samples = F.transform("last_", lambda k, i: _sample(
-        F.get("all_", k), (k - F.coalesce(F.get("last_", i - 1), F.lit(-1))).cast("double"), F.xxhash64(F.get("all_", k))))
-    sampled = counted.select(*kept, F.sort_array(samples).alias("all_"))
-
-    def slot(sample: Column) -> Column:
-        return F.shiftright(sample, 56)
-
-    least = F.filter("all_", lambda s, i: ~slot(s).eqNullSafe(slot(F.get("all_", i - 1))))
-    shown = F.transform(least, lambda s: F.lpad(F.hex(slot(s) * _NAME + F.pmod(s, F.lit(_NAME))), 8, "0"))
+    ends = marked.select(*kept, "all_", F.when(F.col("weighted_"), last).alias("last_"))
+    weighted = F.transform("last_", lambda k, i: _sample(
+        F.get("all_", k), (k - F.coalesce(F.get("last_", i - 1), F.lit(-1))).cast("double")))
+    sampled = ends.select(*kept, F.sort_array(F.when(F.col("last_").isNull(), F.transform("all_", lambda s: _sample(s)))
+                                              .otherwise(weighted)).alias("all_"))
+    least = F.filter("all_", lambda s, i: (i == 0) | (F.shiftright(s.bitwiseXOR(F.get("all_", i - 1)), 58) != 0))
+    shown = F.transform(least, lambda s: F.lpad(F.hex(F.shiftrightunsigned(s, 58) * _NAME + s.bitwiseAND(F.lit(_NAME - 1))), 8, "0"))
     return sampled.select(*kept, F.coalesce(F.array_join(shown, " "), F.lit("")).alias(name))
 
 
