@@ -58,7 +58,7 @@ def _sample(s: Column, weight: Column | None = None) -> Column:
 
 
 def add_fingerprint(df: DataFrame, text: str, name: str = "fingerprint", shingle_words: int = 5) -> DataFrame:
-    """Add a column with the text's fingerprint: one 8-digit hexadecimal number for each slot in use."""
+    """Add a column with the text's fingerprint: four bytes for each slot in use, in Base64."""
     kept = [F.col(f"`{c}`") for c in df.columns if c != name]
     spaced = F.lower(F.coalesce(F.col(text), F.lit("")))
     for space in _SPACES:
@@ -77,11 +77,17 @@ def add_fingerprint(df: DataFrame, text: str, name: str = "fingerprint", shingle
                                               .otherwise(weighted)).alias("all_"))
     least = F.filter("all_", lambda s, i: (i == 0) | (F.shiftright(s.bitwiseXOR(F.get("all_", i - 1)), 58) != 0))
     shown = F.transform(least, lambda s: F.lpad(F.hex(F.shiftrightunsigned(s, 58) * _NAME + s.bitwiseAND(F.lit(_NAME - 1))), 8, "0"))
-    return sampled.select(*kept, F.coalesce(F.array_join(shown, " "), F.lit("")).alias(name))
+    return sampled.select(*kept, F.coalesce(F.base64(F.unhex(F.array_join(shown, ""))), F.lit("")).alias(name))
 
 
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """The estimated generalised Jaccard similarity of two fingerprints' texts (0 to 1)."""
-    a, b = (F.split(F.col(x) if isinstance(x, str) else x, " ") for x in (a, b))
-    slots = F.size(F.array_union(*(F.transform(x, lambda s: F.substring(s, 1, 2)) for x in (a, b))))
-    return F.size(F.array_intersect(a, b)) / slots
+def _samples(fingerprint: Column) -> Column:
+    shown = F.hex(F.unbase64(fingerprint))
+    return F.transform(F.sequence(F.lit(0), F.length(shown) - 1, F.lit(8)), lambda k: F.substring(shown, k + 1, F.lit(8)))
+
+
+def likeness(a: str, b: str) -> Column:
+    """The estimated generalised Jaccard similarity of the texts of two fingerprint columns (0 to 1);
+    texts without words are like each other and nothing else."""
+    first, second = (F.when(F.col(x) != "", _samples(F.col(x))).otherwise(F.array(F.lit(""))) for x in (a, b))
+    slots = F.size(F.array_union(*(F.transform(x, lambda s: F.substring(s, 1, 2)) for x in (first, second))))
+    return F.size(F.array_intersect(first, second)) / slots
