@@ -21,7 +21,7 @@ US_DATETIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM
 # Whole number with an optional fraction, surrounded by optional white space.
 LENIENT_INT_SHAPE = r"^\s*([+-]?[0-9]+)([.][0-9]*)?\s*$"
 # Time of day as HH:MM with a valid hour and minute.
-HH_MM_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+HH_MM_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

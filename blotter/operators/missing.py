@@ -20,12 +20,10 @@ def drop_missing(df: DataFrame, col: str) -> DataFrame:
 def fill_missing(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Replace NULL and NaN cells of each named column with its value.
 
-    A None value leaves the column as it is. Types are kept.
+    A None value leaves them NULL. Types are kept.
     """
     fills = {}
     for col, value in values.items():
-        if value is None:
-            continue
         dtype = df.schema[col].dataType
         fills[col] = F.coalesce(present_value(df, col), F.lit(value).cast(dtype))
     return df.withColumns(fills) if fills else df

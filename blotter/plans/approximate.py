@@ -2,7 +2,7 @@
 
 * distinct addresses per area: HyperLogLog++ (``approx_count_distinct``);
 * victim-age quartiles per area: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy-hitter addresses: mergeable Misra-Gries summaries, one per task.
+* heavy-hitter addresses: a frequent-items sketch (``approx_top_k``).
 
 All three merge per-task summaries, so a hot area or address never lands on
 one reducer as raw rows.
@@ -10,13 +10,8 @@ one reducer as raw rows.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.functions.cleaning import normalized_location
 
@@ -45,59 +40,13 @@ def approx_victim_age_quartiles_by_area(main: DataFrame, accuracy: int = 10_000)
             .select("AREA_ID", "n", *[F.col("q")[i].cast("int").alias(f"q{i + 1}") for i in range(3)]))
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("loc", T.StringType()),
-    T.StructField("kept", T.LongType()),
-    T.StructField("cut", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def _misra_gries(counters: int):
-    """Summarize each task's addresses with at most ``counters`` counters.
-
-    Exact counts per address are reduced by the ``(counters + 1)``-th largest
-    count (``cut``) and only positive ones are kept. For every address, the
-    kept value undercounts by at most ``cut``. The task also emits one row with
-    a NULL address carrying its ``cut`` and row count.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series([], dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = counts.add(batch["loc"].value_counts(), fill_value=0)
-        counts = counts.astype("int64").sort_values(ascending=False)
-        cut = int(counts.iloc[counters]) if len(counts) > counters else 0
-        kept = counts[counts > cut] - cut
-        yield pd.DataFrame({"loc": kept.index.astype(object), "kept": kept.to_numpy(dtype="int64"),
-                            "cut": 0, "rows": 0})
-        yield pd.DataFrame({"loc": [None], "kept": [0], "cut": [cut], "rows": [rows]})
-
-    return summarize
-
-
-def approx_top_locations(main: DataFrame, support: float = 0.005, error: float = 0.001) -> DataFrame:
+def approx_top_locations(main: DataFrame, support: float = 0.005, tracked: int = 10_000) -> DataFrame:
     """Addresses holding at least ``support`` of all rows, with overestimates.
 
-    One pass over the table: every task builds a Misra-Gries summary of
-    ``ceil(1 / error)`` counters; summaries are summed per address. With ``D``
-    the sum of all tasks' cuts (at most ``error * n``), each address's count
-    lies in ``[kept, kept + D]``, so ``estimate = kept + D`` is never below
-    the true count and at most ``error * n`` above it. Every address reaching
-    ``support * n`` is returned, and none below ``(support - error) * n``.
+    One aggregate counts all rows and sketches the addresses. The sketch follows ``tracked``
+    items and never underestimates one; its excess stays far below 0.1% of the rows.
     """
-    counters = math.ceil(1.0 / error)
-    locs = main.select(normalized_location("LOCATION_NAME").alias("loc")).where(F.col("loc").isNotNull())
-    # The summaries are small (at most ``counters`` rows per task); checkpoint
-    # them so the data is read once for both the totals and the merge.
-    summaries = locs.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA).checkpoint(eager=True)
-    totals = summaries.where(F.col("loc").isNull()).agg(
-        F.coalesce(F.sum("cut"), F.lit(0)).alias("slack"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).first()
-    estimate = (F.col("kept") + F.lit(int(totals["slack"]))).cast("bigint")
-    return (summaries.where(F.col("loc").isNotNull())
-            .groupBy("loc").agg(F.sum("kept").alias("kept"))
-            .where(estimate >= F.lit(support * int(totals["n"])))
-            .select("loc", estimate.alias("estimate")))
+    found = main.select(normalized_location("LOCATION_NAME").alias("loc")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(loc, {int(2 / support)}, {tracked})").alias("top"))
+    return (found.select("n", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= support * F.col("n")))
+            .select(F.col("item").alias("loc"), F.col("count").alias("estimate")))

@@ -158,7 +158,7 @@ marks AS (
   FROM exports),
 gated AS (
   SELECT curated.*, marks.mark_before,
-    (marks.mark_before IS NULL OR curated.DATE_REPORTED > marks.mark_before) AS passes
+    (marks.mark_before IS NULL OR coalesce(curated.DATE_REPORTED > marks.mark_before, false)) AS passes
   FROM curated JOIN marks USING (export_id))
 """
 

@@ -124,45 +124,16 @@ def amended_reports(feed: DataFrame) -> DataFrame:
 def replayed_exports(feed: DataFrame) -> DataFrame:
     """Exports delivered again with exactly the same multiset of report rows.
 
-    Each export gets an order-independent fingerprint (row count and two sums
-    of 64-bit row hashes). Exports sharing a fingerprint are candidates; each
-    is then compared exactly, row by row with multiplicities, against the
-    earliest export of its fingerprint, so a hash collision can never report
-    a false replay. Only rows of candidate exports take part in the comparison.
+    Each row is digested as JSON, where a NULL cell leaves its column's name out, so
+    cells can't trade places unseen. The SHA-256 digests of an export's rows are summed in
+    four parts; exports with equal counts and sums hold the same rows, in one pass over the
+    feed and whatever the rows' order. ``same_as`` is the earliest export of each group.
     """
-    return _verified_replays(_feed(feed))
-
-
-def _fingerprints(df: DataFrame) -> DataFrame:
-    """Per export: landing time, row count and two order-independent sums of
-    row hashes (as decimals, so the sums neither wrap nor overflow)."""
-    cols = [F.col(c) for c in FEED_COLUMNS]
-    h1 = F.xxhash64(*cols).cast("decimal(20,0)")
-    h2 = F.hash(F.lit("replay"), *cols).cast("decimal(20,0)")
-    return df.groupBy("export_id").agg(
+    digest = F.sha2(F.to_json(F.struct(*FEED_COLUMNS)), 256)
+    parts = [F.conv(F.substring(digest, 1 + 15 * k, 15), 16, 10).cast("decimal(38,0)") for k in range(4)]
+    exports = _feed(feed).groupBy("export_id").agg(
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"),
-        F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
-
-
-def _verified_replays(df: DataFrame) -> DataFrame:
-    prints = _fingerprints(df)
-    order = Window.partitionBy("rows", "h1", "h2").orderBy("landed_at", "export_id")
-    groups = prints.withColumn("first", F.first("export_id").over(order))
-    candidates = groups.where(F.col("export_id") != F.col("first")).select("export_id", "first", "rows")
-    # Exact check: the multiset of a candidate equals that of its first export.
-    involved = candidates.select(F.col("export_id").alias("eid")).unionByName(
-        candidates.select(F.col("first").alias("eid"))).distinct()
-    counted = (df.join(involved, df["export_id"] == involved["eid"], "left_semi")
-               .groupBy("export_id", report_row(df).alias("row")).agg(F.count(F.lit(1)).alias("n")))
-    cand_rows = counted.join(candidates.select("export_id", "first"), "export_id")
-    first_rows = counted.select(F.col("export_id").alias("first"), "row", F.col("n").alias("n_first"))
-    matched = (cand_rows.join(first_rows, ["first", "row"], "left")
-               .groupBy("export_id").agg(
-                   F.count(F.lit(1)).alias("distinct_rows"),
-                   F.count(F.when(F.col("n") == F.col("n_first"), 1)).alias("matching")))
-    first_distinct = counted.groupBy(F.col("export_id").alias("first")).agg(
-        F.count(F.lit(1)).alias("first_distinct"))
-    verified = (candidates.join(matched, "export_id").join(first_distinct, "first")
-                .where((F.col("distinct_rows") == F.col("matching"))
-                       & (F.col("distinct_rows") == F.col("first_distinct"))))
-    return verified.select("export_id", F.col("first").alias("same_as"), "rows")
+        *(F.sum(part).alias(f"sum{k}") for k, part in enumerate(parts)))
+    alike = Window.partitionBy("rows", *(f"sum{k}" for k in range(4))).orderBy("landed_at", "export_id")
+    return (exports.withColumn("same_as", F.first("export_id").over(alike))
+            .where("export_id != same_as").select("export_id", "same_as", "rows"))

@@ -83,34 +83,17 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
 def write_snapshot(df: DataFrame, folder: str) -> str:
     """Write ``df`` as a new snapshot under ``folder`` and return its path.
 
-    Each call writes a fresh sub-folder named by time and a unique suffix, so a
-    newer copy supersedes an older one without deleting it; the newest
-    snapshot is the current one. Expiring old snapshots is left to the
-    storage's retention rules.
+    Each call writes a fresh partition ``delivery=<time and a unique suffix>``, so
+    ``folder`` itself opens as Parquet, with one value of ``delivery`` per snapshot.
+    A newer copy supersedes an older one without deleting it; expiring old
+    snapshots is left to the storage's retention rules.
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    path = posixpath.join(folder, f"{stamp}-{uuid.uuid4().hex[:8]}")
+    path = posixpath.join(folder, f"delivery={stamp}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-@contextmanager
-def _without_success_marker(spark: SparkSession) -> Iterator[None]:
-    """Write no ``_SUCCESS`` marker inside the block, so an append that passes
-    no row leaves the table untouched; the previous setting is restored."""
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    previous = conf.get(key)
-    conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            conf.unset(key)
-        else:
-            conf.set(key, previous)
-
-
 @contextmanager
 def sql_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Set one SQL setting inside the block and restore it afterwards."""
@@ -140,9 +123,9 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_C
     creates no file.
     """
     spark = df.sparkSession
-    with _without_success_marker(spark), sql_conf(
-            spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE):
-        df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
+    with sql_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE):
+        (df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col)
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path))
 
 
 def create_partitioned_table(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from blotter.plans import feed_audit
+from blotter.plans import feed_audit, loading
 from blotter.schemas import FEED_COLUMNS
 
 SCHEMA = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", export_id bigint, landed_at timestamp_ntz"
@@ -50,3 +50,19 @@ def test_mocodes_and_blanks(spark):
     assert blanks["mocodes"] == (1, 1, 1, 0)
     assert blanks["date_rptd"] == (4, 0, 0, 0)
     assert len(blanks) == len(FEED_COLUMNS)
+
+
+def test_gate_keeps_or_rejects_every_row(spark, sf0001):
+    feed = spark.read.parquet(f"{sf0001}/incident_feed.parquet")
+    mark = dt.date(2024, 1, 15)
+    assert loading.late_rows_rejected(feed, mark).where("date_reported is null").count() > 0
+    assert loading.late_rows_rejected(feed, mark).count() + loading.rows_passing_gate(feed, mark).count() == feed.count()
+
+
+def test_replays_tell_null_cells_apart(spark):
+    """Made-up exports: 2 has export 1's cells in other columns, 3 repeats 2."""
+    names = [*FEED_COLUMNS, "export_id", "landed_at"]
+    rows = [dict.fromkeys(names) | {"export_id": e, "landed_at": dt.datetime(2024, 1, e), c: "5"} for e, c in ((1, "area"), (2, "status"), (3, "status"))]
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", export_id bigint, landed_at timestamp_ntz"
+    found = feed_audit.replayed_exports(spark.createDataFrame([tuple(r[c] for c in names) for r in rows], schema)).collect()
+    assert [tuple(r) for r in found] == [(3, 2, 1)]

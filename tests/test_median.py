@@ -36,7 +36,7 @@ def test_bracketing_path_matches_brute_force(spark):
     rows = [(rng.choice([None, NAN, rng.uniform(-50, 500)]), rng.choice([None, rng.randint(0, 40)]))
             for _ in range(5000)]
     df = spark.createDataFrame(rows, "f double, n bigint").repartition(4)
-    got = upper_medians(df, ["f", "n"], accuracy=100, exact_limit=50)
+    got = upper_medians(df, ["f", "n"], accuracy=100)
     assert got["f"] == brute_force([r[0] for r in rows])
     assert got["n"] == brute_force([r[1] for r in rows])
 
@@ -55,3 +55,10 @@ def test_all_missing_column_stays_null(spark):
     out = impute_upper_median(df, ["Age", "Parch"])
     assert [r["Age"] for r in out.collect()] == [None, None]
     assert out.where(F.col("Parch").isNull()).count() == 0
+
+
+def test_decimals_and_missing_columns(spark):
+    df = spark.sql("select cast(v as decimal(9,2)) d, double('NaN') nan, cast(null as int) none from values (1.25), (2.75), (3.50) t(v)")
+    assert [str(upper_medians(df, ["d"])["d"])] == ["2.75"]
+    filled = impute_upper_median(df, ["d", "nan", "none"])
+    assert filled.where("nan is null and none is null").count() == 3
