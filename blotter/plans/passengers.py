@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.missing import impute_upper_median, upper_median_row
 from blotter.schemas import PASSENGER_NUMERIC_COLUMNS
-from blotter.sources.files import CSV_OPTIONS, write_csv
+from blotter.sources.files import CSV_OPTIONS, read_csv_inferred, write_csv
 
 
 def upper_median_by_column(passengers: DataFrame,
@@ -34,6 +34,19 @@ def export_imputed_passengers(passengers: DataFrame, path: str,
     return spark.read.schema(filled.schema).options(**CSV_OPTIONS).csv(path)
 
 
+#: What the numeric columns hold, whatever a file's cells suggest.
+NUMERIC_TYPES = {"Age": "double", "Fare": "double", "Parch": "bigint", "Pclass": "bigint", "SibSp": "bigint",
+                 "Survived": "bigint"}
+
+
+def impute_passenger_file(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """The same job from a passenger CSV file: columns are found by the header and their
+    types inferred, so a column without any value arrives as text and stays NULL."""
+    listed = read_csv_inferred(spark, source)
+    typed = listed.select(*[F.col(name).cast(kind).alias(name) for name, kind in NUMERIC_TYPES.items()])
+    return export_imputed_passengers(typed, path)
+
+
 def survival_by_group(passengers: DataFrame) -> DataFrame:
     """Survival rate per class and sex, each passenger id counted once.
 

@@ -18,6 +18,7 @@ from blotter.operators.columns import (
 )
 from blotter.operators.missing import drop_missing, fill_missing
 from blotter.plans import loading
+from blotter.plans.passengers import impute_passenger_file
 from blotter.schemas import RAW_COLUMNS, STAGED_COLUMNS
 from blotter.sources.files import (
     read_csv_inferred,
@@ -108,3 +109,17 @@ def test_tables_and_views(spark, scratch_dir):
     assert scan_table(spark, "staged_export").count() == 5
     out = sql_over_view(spark.range(3), "small", "SELECT sum(id) AS s FROM small")
     assert out.first()["s"] == 3
+
+
+def test_passenger_file_is_imputed(spark, scratch_dir):
+    # Made-up passengers: a name over two lines, gaps, NaN, and a column without any value.
+    source = os.path.join(scratch_dir, "passengers.csv")
+    with open(source, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([
+            ["Name", "Survived", "Pclass", "Age", "SibSp", "Parch", "Fare"],
+            ['Ro "Bo", Zoë', 1, 3, 22.5, 0, "", 7.25], ["two\nlines", "", 1, "", 2, "", "NaN"], ["c", 0, 2, 40, 1, "", 80]])
+    filled = impute_passenger_file(spark, source, os.path.join(scratch_dir, "clean"))
+    assert dict(filled.dtypes) == {"Age": "double", "Fare": "double", "Parch": "bigint", "Pclass": "bigint",
+                                   "SibSp": "bigint", "Survived": "bigint"}
+    assert sorted(map(tuple, filled.collect())) == [
+        (22.5, 7.25, None, 3, 0, 1), (40.0, 80.0, None, 1, 2, 1), (40.0, 80.0, None, 2, 1, 0)]
