@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.cleaning import blank_to_empty
@@ -75,6 +75,12 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
 
 
+def row_digest(*columns: Column | str) -> Column:
+    """SHA-256 of a row's columns as JSON, where a NULL cell leaves its column's
+    name out, so cells can't trade places unseen."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep ``columns`` by name and in that order; a missing one is an error."""
     require_columns(df, columns)

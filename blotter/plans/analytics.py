@@ -23,6 +23,7 @@ from blotter.functions.cleaning import (
     normalized_location,
     usable_position,
 )
+from blotter.operators.columns import row_digest
 from blotter.schemas import CYBER_TYPE_IDS
 
 LAT, LON = "LOCATION_LATITUDE", "LOCATION_LONGITUDE"
@@ -252,11 +253,11 @@ def area_district_rollup(main: DataFrame) -> DataFrame:
 def duplicate_crime_ids_in_main(main: DataFrame) -> DataFrame:
     """Report numbers stored in more than one row, with their distinct versions.
 
-    Two aggregation levels, both pre-aggregated per task: identical rows first
-    (shuffled on the whole row, so a hot id spreads over many tasks), then per
-    id. NULL equals NULL and NaN equals NaN when rows are compared.
+    Rows are compared by their digests, so only ids and digests are shuffled, after each
+    task has counted its own. NULL equals NULL, NaN equals NaN and -0.0 equals 0.0.
     """
-    versions = main.groupBy(*main.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_id = versions.groupBy("CRIME_ID").agg(
-        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))
+    cells = [F.when(F.col(f.name) == 0, F.lit(0).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
+             if f.dataType.typeName() in ("float", "double") else F.col(f.name) for f in main.schema]
+    per_id = main.groupBy("CRIME_ID").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_distinct(row_digest(*cells)).alias("versions"))
     return per_id.where(F.col("copies") > 1)

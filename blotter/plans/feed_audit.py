@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.cleaning import cast_int_lenient, date_key_from_text, parse_us_date
-from blotter.operators.columns import conform_columns
+from blotter.operators.columns import conform_columns, row_digest
 from blotter.schemas import FEED_COLUMNS
 
 
@@ -19,12 +19,6 @@ def _feed(feed: DataFrame) -> DataFrame:
     return conform_columns(feed, FEED_COLUMNS)
 
 
-def report_row(feed: DataFrame) -> Column:
-    """The 28 report columns as one struct: equal structs are equal rows,
-    NULL equal to NULL."""
-    return F.struct(*[F.col(c) for c in FEED_COLUMNS])
-
-
 def blank_value_profile(feed: DataFrame) -> DataFrame:
     """For each report column, how many cells are NULL, '', 'nan' and 'None'.
 
@@ -108,28 +102,27 @@ def mocode_frequency(feed: DataFrame) -> DataFrame:
 
 
 def amended_reports(feed: DataFrame) -> DataFrame:
-    """Report numbers delivered in two or more versions (distinct report rows)."""
-    df = _feed(feed).withColumn("row", report_row(feed))
-    per_version = df.groupBy("dr_no", "row").agg(
-        F.collect_set("export_id").alias("exports"),
-        F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
-    return (per_version.groupBy("dr_no").agg(
-                F.count(F.lit(1)).alias("versions"),
-                F.size(F.array_distinct(F.flatten(F.collect_list("exports")))).cast("bigint").alias("exports"),
-                F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed"))
-            .where(F.col("versions") >= 2)
-            .withColumnRenamed("dr_no", "DR_NO"))
+    """Report numbers delivered in two or more versions (distinct report rows).
+
+    Rows are compared by their digests, so only those are shuffled. Distinct digests and
+    exports are counted after each task has reduced its own, which keeps a hot report number
+    small.
+    """
+    return (_feed(feed).groupBy(F.col("dr_no").alias("DR_NO")).agg(
+                F.count_distinct(row_digest(*FEED_COLUMNS)).alias("versions"),
+                F.count_distinct("export_id").alias("exports"),
+                F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
+            .where(F.col("versions") >= 2))
 
 
 def replayed_exports(feed: DataFrame) -> DataFrame:
     """Exports delivered again with exactly the same multiset of report rows.
 
-    Each row is digested as JSON, where a NULL cell leaves its column's name out, so
-    cells can't trade places unseen. The SHA-256 digests of an export's rows are summed in
-    four parts; exports with equal counts and sums hold the same rows, in one pass over the
-    feed and whatever the rows' order. ``same_as`` is the earliest export of each group.
+    The digests of an export's rows are summed in four parts; exports with equal counts and
+    sums hold the same rows, in one pass over the feed and whatever the rows' order.
+    ``same_as`` is the earliest export of each group.
     """
-    digest = F.sha2(F.to_json(F.struct(*FEED_COLUMNS)), 256)
+    digest = row_digest(*FEED_COLUMNS)
     parts = [F.conv(F.substring(digest, 1 + 15 * k, 15), 16, 10).cast("decimal(38,0)") for k in range(4)]
     exports = _feed(feed).groupBy("export_id").agg(
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.functions.cleaning import usable_position
+from blotter.plans.models import case_outcome_classifier
+from blotter.schemas import CURATED_SCHEMA
 from conftest import data_root
 
 
@@ -34,3 +36,17 @@ def test_hotspots_account_for_every_usable_position(spark):
     usable = main.where(usable_position("LOCATION_LATITUDE", "LOCATION_LONGITUDE")).count()
     assert len(clusters) == 10
     assert sum(r["incidents"] for r in clusters) == usable
+
+
+def test_case_outcome_follows_the_crime_type(spark):
+    # Made-up reports: 19 in 20 of type 110 end in an arrest, and 1 in 20 of type 330.
+    rows = []
+    for k in range(1000):
+        row = dict.fromkeys(CURATED_SCHEMA.fieldNames())
+        arrest = (k % 2 == 1) == (k // 2 % 20 != 0)
+        row.update(CRIME_ID=str(k), CRIME_TYPE_ID=110 if k % 2 else 330, CRIME_STATUS_ID="AR" if arrest else "IC")
+        rows.append(tuple(row.values()))
+    scored = case_outcome_classifier(spark.createDataFrame(rows, CURATED_SCHEMA)).collect()
+    assert 150 <= len(scored) <= 250
+    assert sum(r["predicted"] == r["label"] for r in scored) >= 0.9 * len(scored)
+    assert scored[0]["held_out_auc"] >= 0.88
