@@ -16,11 +16,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.frames import keep_texts, map_texts
+from blotter.llm.frames import map_texts
 from blotter.llm.linear import sample_per_label, sigmoid
 from blotter.llm.words import texts
 
@@ -38,6 +39,10 @@ _LETTER[ord("A"):ord("Z") + 1] += 32
 _ANY_LETTER = re.compile(r"[^\W\d_]")
 
 
+def _has_letter(text: np.ndarray) -> bool:
+    return bool(_ANY_LETTER.search(text.tobytes().decode(errors="ignore")))
+
+
 def _trigrams(text: np.ndarray) -> np.ndarray:
     """A bucket for each three neighbouring letters of the text between blanks."""
     t = np.full(len(text) + 2, 32, np.uint32)
@@ -96,7 +101,7 @@ class LanguageModel:
 
     def predict(self, text: np.ndarray) -> tuple[str, float]:
         """The language and how sure the closest of the choices that led to it was."""
-        if not self.members or not _ANY_LETTER.search(text.tobytes().decode()):
+        if not self.members or not _has_letter(text):
             return UNDETERMINED, 0.0
         margins = self.constants.copy()
         if len(self.pairs):
@@ -135,8 +140,34 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
     return map_texts(docs, id_col, text_col, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())], predict)
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents whose language can be told, unchanged and with all their columns."""
+def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text", label_col: str = "lang",
+                      min_score: float = 0.5, min_bytes: int = 200) -> DataFrame:
+    """The documents whose language can be told, with all their columns; where ``label_col`` is
+    null, it gets the predicted language.
+
+    A text goes if it has no letter, or if neither the whole nor any stretch of ``min_bytes`` of
+    it scores ``min_score``: the choices that led to its language are then more likely wrong
+    than right, as for a language the model doesn't know. A text that mixes known languages has
+    stretches in one of them and stays. Texts shorter than that say too little to be judged by
+    their score. A model that has learned nothing rejects only texts without letters.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return keep_texts(docs, text_col, lambda column: pa.array(
-        [shared.value.predict(t)[0] != UNDETERMINED for t in texts(column)], pa.bool_()))
+    place = docs.columns.index(text_col)
+    label = docs.columns.index(label_col) if label_col in docs.columns else None
+
+    def known(text: np.ndarray, name: str, score: float) -> bool:
+        if name == UNDETERMINED:
+            return not shared.value.members and _has_letter(text)
+        return score >= min_score or len(text) < min_bytes or any(
+            shared.value.predict(text[k:k + min_bytes])[1] >= min_score for k in range(0, len(text) - min_bytes + 1, min_bytes))
+
+    def run(batches):
+        for batch in batches:
+            found = [(t, *shared.value.predict(t)) for t in texts(batch.column(place))]
+            if label is not None:
+                given = batch.column(label)
+                names = pa.array([None if f[1] == UNDETERMINED else f[1] for f in found], given.type)
+                batch = batch.set_column(label, batch.schema.field(label), pc.coalesce(given, names))
+            yield batch.filter(pa.array([known(*f) for f in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
