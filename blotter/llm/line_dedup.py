@@ -11,6 +11,10 @@ A run of lines is a copy if it has ``min_words`` words or more and an earlier su
 with it. Every such run is covered by its shortest parts of that many words, so only those are
 looked up, each by the two intervals that cover it. Later copies are deleted line by line.
 
+Words are runs of characters between white space, so indentation and padding never count. In
+scripts written without blanks, two Chinese or Japanese characters, or five of a Southeast
+Asian script, count as a word.
+
 Documents are ordered by id, then by a hash of their text. Blank lines don't count and go with
 a text that loses lines. Rows with equal id and text are one document and are treated alike.
 Null and empty texts stay as they are. A text may lose all lines and is then empty.
@@ -24,8 +28,17 @@ from pyspark.sql import functions as F
 from blotter.llm.frames import stored
 
 
+_SPACE = " \t\r\f\v\u00a0\u3000"
+#: Plain ranges, since a regular expression tests them much faster than names of scripts.
+_EAST = r"\u2E80-\u2FFF\u3001-\u9FFF\uF900-\uFAFF\uFF00-\uFFFF\x{20000}-\x{3FFFF}"
+_SOUTHEAST = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
+_OTHER = (r"!-\u009F\u00A1-\u0DFF\u0F00-\u0FFF\u10A0-\u177F\u1800-\u2E7F\uA000-\uF8FF\uFB00-\uFEFF"
+          r"\x{10000}-\x{1FFFF}\x{40000}-\x{10FFFF}\x00-\x08\x0E-\x1F")
+_WORD = rf"[{_OTHER}]+|[{_EAST}]{{1,2}}|[{_SOUTHEAST}]{{1,5}}"
+
+
 def _lines(text: str) -> Column:
-    return F.filter(F.split(F.col(text), "\n"), lambda line: F.btrim(line) != "")
+    return F.filter(F.split(F.col(text), "\n"), lambda line: F.ltrim(line, F.lit(_SPACE)) != "")
 
 
 def _shortest_runs(min_words: int) -> Column:
@@ -51,7 +64,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     of their lines, not counting blank ones."""
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.posexplode(_lines(text_col)).alias("pos", "line"))
     lines = lines.select("id", "doc", "pos", F.xxhash64("line").alias("name"),
-                         (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"))
+                         F.regexp_count("line", F.lit(_WORD)).alias("words"))
     often = lines.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     lines = stored(lines.join(often, "name"), "repeated-lines")
     runs = stored(lines.groupBy("id", "doc").agg(F.sort_array(F.collect_set(F.struct("pos", "words"))).alias("lines_"))
