@@ -30,6 +30,8 @@ _WORDS = re.compile(r"[a-z]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("script style noscript template svg math head iframe object canvas audio video".split())
+#: Elements that can stand in head; any other one, or text, ends it.
+IN_HEAD = set("base link meta noscript script style template title".split())
 RAW = set("script style textarea title iframe noscript".split())
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table
@@ -77,10 +79,14 @@ def read_blocks(page: str) -> list[Block]:
         if not name:
             piece = found[0]
             if piece[0] != "<" or piece == "<":
+                if stack[-1][0] == "head" and piece.strip():
+                    stack.pop()
                 if not stack[-1][4]:
                     blocks[-1].parts.append(piece)
                     blocks[-1].linked += len(piece) * stack[-1][5]
             continue
+        if stack[-1][0] == "head" and not found[1] and name not in IN_HEAD:
+            stack.pop()
         if name == "br":
             blocks[-1].parts.append(" ")
         if name in VOID:
