@@ -4,7 +4,8 @@ A page is cut into blocks of text at its block elements. A linear classifier wei
 block's surroundings (element names, words in class and id), its share of link text and its
 length; the weight becomes the capacity of an edge to the content or the boilerplate
 terminal. Blocks that follow each other, and blocks below the same element, are joined by
-smoothness edges. The minimum cut labels all blocks of a page at once, so a short paragraph
+smoothness edges. Names such as sidebar, and forms, don't count against the blocks inside if
+the element wraps the page's main content. The minimum cut labels all blocks of a page at once, so a short paragraph
 stays with the article around it and a long notice doesn't.
 
 Null and empty pages give an empty text. Unclosed and cut-off markup is read as far as it
@@ -54,24 +55,55 @@ FOLLOWING, RELATED = 1.0, 0.5
 class Block:
     """Text between two borders of block elements."""
 
-    def __init__(self, parent: int, weight: float) -> None:
+    def __init__(self, parent: int) -> None:
         self.parts: list[str] = []
-        self.parent, self.weight, self.linked = parent, weight, 0
+        self.parent, self.weight, self.linked = parent, 0.0, 0
 
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+class Element:
+    """What an element adds to the weight of the blocks inside: ``weight`` always, and ``blame``
+    unless it wraps the page's main content."""
+
+    def __init__(self, parent: int, name: str, weight: float, blame: float) -> None:
+        self.parent, self.name, self.weight, self.blame = parent, name, weight, blame
+        self.size, self.main, self.heading = 0, name == "main", name == "h1"
+
+
+def weigh(elements: list[Element]) -> list[float]:
+    """The weight of all around a block, for each element that may hold it.
+
+    An element wraps the main content if it holds ``main``, an article with half of the page's
+    text, half of the text and an h1, or nine tenths of the text of a page without h1.
+    """
+    total = sum(e.size for e in elements)
+    for e in reversed(elements[1:]):
+        e.main |= e.name == "article" and not e.blame and 2 * e.size >= total
+        above = elements[e.parent]
+        above.size += e.size
+        above.main |= e.main
+        above.heading |= e.heading
+    page = elements[0]
+    weights = [0.0]
+    for e in elements[1:]:
+        wraps = e.main or (2 * e.size >= page.size if e.heading else not page.heading and 10 * e.size >= 9 * page.size)
+        weights.append(weights[e.parent] + e.weight + (0 if wraps else e.blame))
+    return weights
+
+
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
-    # Open elements: name, number, weight of all around, inside an article, hidden, inside a link.
-    stack = [("", 0, 0.0, False, False, False)]
-    blocks = [Block(0, 0.0)]
-    number = place = 0
+    # Open elements: name, number, inside an article, hidden, inside a link.
+    stack = [("", 0, False, False, False)]
+    elements = [Element(0, "", 0.0, 0.0)]
+    blocks = [Block(0)]
+    place = 0
 
     def border() -> None:
         around = next(e for e in reversed(stack) if e[0] in BLOCKS or not e[0])
-        blocks.append(Block(around[1], around[2]))
+        blocks.append(Block(around[1]))
 
     while found := _PIECES.match(page, place):
         place = found.end()
@@ -81,9 +113,10 @@ def read_blocks(page: str) -> list[Block]:
             if piece[0] != "<" or piece == "<":
                 if stack[-1][0] == "head" and piece.strip():
                     stack.pop()
-                if not stack[-1][4]:
+                if not stack[-1][3]:
                     blocks[-1].parts.append(piece)
-                    blocks[-1].linked += len(piece) * stack[-1][5]
+                    blocks[-1].linked += len(piece) * stack[-1][4]
+                    elements[stack[-1][1]].size += len(piece.strip())
             continue
         if stack[-1][0] == "head" and not found[1] and name not in IN_HEAD:
             stack.pop()
@@ -99,21 +132,28 @@ def read_blocks(page: str) -> list[Block]:
             if name in REPEATED and name in (inner := [e[0] for e in stack if e[0] in BLOCKS][-1:]):
                 while stack.pop()[0] != inner[0]:
                     pass
-            _, _, weight, article, hidden, link = stack[-1]
+            _, parent, article, hidden, link = stack[-1]
             words = {w for n in _NAMED.findall(found[3]) for w in _WORDS.findall(n.lower())}
-            weight += sum(NAMES.get(w, 0) for w in words)
-            weight += 0 if name == "header" and article else ELEMENTS.get(name, 0)
-            number += 1
-            stack.append((name, number, weight, article or name in ("article", "main"), hidden or name in HIDDEN, link or name == "a"))
+            named = [NAMES.get(w, 0) for w in words]
+            blame = 0 if name in ("html", "body") else sum(n for n in named if n < 0)
+            weight = 0 if name == "header" and article else ELEMENTS.get(name, 0)
+            if name == "form":
+                weight, blame = 0, blame + weight
+            elements.append(Element(parent, name, weight + sum(n for n in named if n > 0), blame))
+            stack.append((name, len(elements) - 1, article or name in ("article", "main"), hidden or name in HIDDEN, link or name == "a"))
             if name in RAW:
                 end = re.compile(rf"</{name}\b", re.I).search(page, place)
                 inside = page[place:end.start() if end else len(page)]
-                if not stack[-1][4]:
+                if not stack[-1][3]:
                     border()
                     blocks[-1].parts.append(inside)
+                    elements[stack[-1][1]].size += len(inside.strip())
                 place = end.start() if end else len(page)
         if name in BLOCKS:
             border()
+    weights = weigh(elements)
+    for block in blocks:
+        block.weight = weights[block.parent]
     return [b for b in blocks if b.parts and b.text()]
 
 
