@@ -24,22 +24,31 @@ from blotter.llm.words import ALPHANUMERIC, runs, texts, word_numbers, word_span
 #: Phrases that name a license wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices of public licenses; each begins with two mandatory words.
+_GPL = ("licensed under the [terms of the] [gnu] general public license [as published by the free software foundation] [either] version {0}",
+        "free software you can redistribute it and or modify it under the terms of the gnu general public license as published "
+        "by the free software foundation [inc] either version {0} of the license or at your option any later version",
+        "gnu general public license [as published by the free software foundation [inc]] [either] version {0} [of the license]",
+        "version {0} of the gnu general public license", "gnu general public license v{0}")
+_CC = ("licensed under [a] [the] [creative commons] [attribution] cc {0} 4 0",
+       "licensed under [a] [the] [creative commons] {1} 4 0 [international] [license]",
+       "creative commons {1} 4 0 [international] [public] [license]")
+
+#: The wordings of each license's notice, published and short ones; each begins with two mandatory words.
 TEMPLATES = {
-    "apache-2.0": "licensed under the apache license [version] 2 0",
-    "cc-by-4.0": "licensed under [a] [the] [creative commons] [attribution] cc by 4 0",
-    "cc-by-nc-4.0": "licensed under [a] [the] [creative commons] [attribution] cc by nc 4 0",
-    "cc-by-sa-4.0": "licensed under [a] [the] [creative commons] [attribution] cc by sa 4 0",
-    "gpl-2.0": "licensed under the [terms of the] [gnu] general public license [as published by the free software "
-               "foundation] [either] version 2",
-    "gpl-3.0": "licensed under the [terms of the] [gnu] general public license [as published by the free software "
-               "foundation] [either] version 3",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-           "associated documentation files [the software] to deal in the software without restriction",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided "
-           "that the following conditions are met",
-    "proprietary": "all rights reserved [by {4}] [no part of {12} may be reproduced]",
+    "apache-2.0": ("licensed under the apache license [version] 2 0", "apache license version 2 0"),
+    "cc-by-4.0": tuple(t.format("by", "attribution") for t in _CC),
+    "cc-by-nc-4.0": tuple(t.format("by nc", "attribution noncommercial") for t in _CC),
+    "cc-by-sa-4.0": tuple(t.format("by sa", "attribution sharealike") for t in _CC),
+    "gpl-2.0": tuple(t.format(2) for t in _GPL),
+    "gpl-3.0": tuple(t.format(3) for t in _GPL),
+    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
+            "associated documentation files [the software] to deal in the software without restriction", "mit license"),
+    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided "
+            "that the following conditions are met",),
+    "proprietary": ("all rights reserved [by {4}] [no part of {12} may be reproduced]",),
 }
+#: This label doesn't hold where another license's notice begins within so many words after it.
+RESERVED, GRANTED_WITHIN = "proprietary", 20
 
 
 class Automaton:
@@ -95,12 +104,12 @@ def _number(phrase: str) -> int:
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Per document: id, n_words, n_base (places of a phrase), first_word and last_word (the
     first and last such place), base_labels, labels (templates' too; sorted, joined by commas)
     and score, the share of the text's words that belong to a notice or phrase."""
     known = [(len(p.split()), _number(p), p, label) for p, label in phrases.items()]
-    automata = [(label, Automaton(t)) for label, t in templates.items()]
+    automata = [(label, Automaton(t)) for label, wordings in templates.items() for t in wordings]
     anchors = {_number(" ".join(a.anchor)) for _, a in automata}
     longest = max((len(a.reads) for _, a in automata), default=0)
 
@@ -111,7 +120,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             return 0, 0, None, None, "", "", 0.0
         numbers = word_numbers(text, starts, ends)
         taken: set[int] = set()
-        places, base, labels = [], set(), set()
+        places, base, found = [], set(), []
         sized = {size: runs(numbers, size) for size in {2, *(k[0] for k in known)}}
 
         def words(first: int, size: int) -> list[str]:
@@ -129,8 +138,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 near = words(k, longest)
                 for label, automaton in automata:
                     if size := automaton.match(near):
-                        labels.add(label)
+                        found.append((label, k, k + size))
                         taken.update(range(k, k + size))
+        grants = [first for label, first, _ in found if label != RESERVED]
+        labels = {label for label, first, end in found if label != RESERVED or not any(
+            first < grant <= end + GRANTED_WITHIN for grant in grants)}
         return (count, len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | labels)), len(taken) / count)
 
