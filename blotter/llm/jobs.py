@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, html_extraction, language_id, license_scan, line_dedup, packing, quality, similarity_join
+from blotter.llm import (byte_bpe, decontamination, html_extraction, language_id, lexical_search, license_scan, line_dedup,
+                         packing, quality, similarity_join)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     return html_extraction.extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page").select(
         "page.*", "text", "n_chars")
+
+
+def byte_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-level tokens and back, told by digests of both."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents"), ranks)
+    return byte_bpe.decode_texts(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

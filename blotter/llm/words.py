@@ -83,3 +83,31 @@ def runs(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total += words[k:k + count] * _PLACES[k]
     return mix(total)
+
+
+def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and where each one starts, with the end of the last."""
+    parts = list(texts(column))
+    edges = np.zeros(len(parts) + 1, np.int64)
+    np.cumsum([len(t) for t in parts], out=edges[1:])
+    return np.concatenate([np.zeros(0, np.uint8), *parts]), edges
+
+
+def by_size(column: pa.Array, most: int, each: int = 0) -> Iterator[pa.Array]:
+    """A string column in slices of about ``most`` bytes, with ``each`` more for every text; a
+    longer text has a slice of its own."""
+    sizes = np.cumsum([len(t) + each for t in texts(column)], dtype=np.int64) // most
+    edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(column)]
+    for a, b in zip(edges, edges[1:]):
+        if a < b:
+            yield column.slice(a, b - a)
+
+
+def words_by_text(column: pa.Array, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words of a column's texts, and the place of each one's text."""
+    blank = np.zeros(1, np.uint8)
+    parts = [part for text in texts(column) for part in (text, blank)]
+    ends = np.cumsum([len(part) for part in parts], dtype=np.int64)[1::2]
+    data = np.concatenate([blank, *parts])[1:]
+    starts, stops = word_spans(data, kind)
+    return word_numbers(data, starts, stops), np.searchsorted(ends, starts, "right")
