@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.llm.frames import map_texts
-from blotter.llm.words import by_size, joined
+from blotter.llm.words import joined
 
 # Character classes. The last five are letters that can stand in 's 't 'm 'd, 're 've and 'll.
 MARK, QUOTE, BLANK, SPACE, NUMBER, LETTER, SINGLE, BEFORE_E, L, E = range(10)
@@ -45,7 +45,7 @@ _NEW_LETTERS = [
 _NEW_NUMBERS = [
     (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
     (0x1E5F1, 0x1E5FA)]
-_BLOCK, _CHUNK_BYTES, _CACHED_PIECES, _LONGEST_CACHED = 64, 2_000_000, 300_000, 48
+_BLOCK, _CHUNK_BYTES, _CHUNK_ROWS, _CACHED_PIECES, _LONGEST_CACHED = 64, 1_000_000, 500, 200_000, 48
 
 
 @lru_cache(1)
@@ -202,18 +202,17 @@ class ByteEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The token ids of each text, and where each token starts in the text's bytes."""
-        for part in by_size(column, _CHUNK_BYTES):
-            data, edges = joined(part)
-            points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-            places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters start
-            starts = places[piece_starts(points, np.searchsorted(places, edges[:-1]))]
-            whole = data.tobytes()
-            found = list(map(self.pieces.__getitem__, map(whole.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(whole)]))))
-            of_text = np.searchsorted(starts, edges)
-            for a, b in zip(of_text[:-1].tolist(), of_text[1:].tolist()):
-                ids = np.frombuffer(b"".join(found[a:b]), "<u4")
-                ends = np.cumsum(self.lengths[ids])
-                yield ids, (ends - self.lengths[ids]).astype("<u4")
+        data, edges = joined(column)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters start
+        starts = places[piece_starts(points, np.searchsorted(places, edges[:-1]))]
+        whole = data.tobytes()
+        found = list(map(self.pieces.__getitem__, map(whole.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(whole)]))))
+        of_text = np.searchsorted(starts, edges)
+        for a, b in zip(of_text[:-1].tolist(), of_text[1:].tolist()):
+            ids = np.frombuffer(b"".join(found[a:b]), "<u4")
+            ends = np.cumsum(self.lengths[ids])
+            yield ids, (ends - self.lengths[ids]).astype("<u4")
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> bytes:
         """The bytes of tokens, each written at its place."""
@@ -248,7 +247,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                 pa.array([starts.tobytes() for _, starts in found], pa.binary())]
 
     return map_texts(docs, id_col, text_col, [
-        T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()), T.StructField("token_starts", T.BinaryType())], encode)
+        T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()), T.StructField("token_starts", T.BinaryType())], encode,
+        bytes_at_once=_CHUNK_BYTES)
 
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -257,7 +257,7 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     places = [encoded.columns.index(name) for name in ("ids", "token_starts")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, _CHUNK_ROWS) for whole in batches for k in range(0, whole.num_rows, _CHUNK_ROWS)):
             ids, starts = (batch.column(k).to_pylist() for k in places)
             texts = [_encoder(shared).decode(np.frombuffer(i, "<u4"), np.frombuffer(s, "<u4")) for i, s in zip(ids, starts)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])

@@ -9,23 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from blotter.llm.words import by_size
 from blotter.session import new_run_folder
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: Sequence[StructField],
-              function: Callable[[pa.Array], Sequence[pa.Array]]) -> DataFrame:
+              function: Callable[[pa.Array], Sequence[pa.Array]], bytes_at_once: int | None = None) -> DataFrame:
     """The id of each row and new columns made from its text.
 
-    ``function`` gets the texts of an Arrow batch and returns a column of the
-    same length for each field. Other columns of ``docs`` are not read.
+    ``function`` gets the texts of an Arrow batch, or so many bytes of them, and returns a
+    column of the same length for each field. Other columns of ``docs`` are not read.
     """
     source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text_"))
     names = [id_col, *(f.name for f in fields)]
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *function(batch.column(1))], names=names)
+            start = 0
+            for part in by_size(batch.column(1), bytes_at_once) if bytes_at_once else [batch.column(1)]:
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), *function(part)], names=names)
+                start += len(part)
 
     return source.mapInArrow(run, StructType([source.schema[0], *fields]))
 

@@ -39,8 +39,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, from its text alone."""
     docs = _table(spark, data_dir, "documents")
-    labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "quality")
-    model = quality.fit_quality_model(docs.join(labels, "doc_id"))
+    model = quality.fit_quality_model(docs, _table(spark, data_dir, "labels").where(~_held_out()))
     found = quality.score_quality(docs, model)
     return found.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
 

@@ -5,7 +5,9 @@ machines, trained with numpy by stochastic subgradient steps, choose among the f
 then among a family's languages, whose differences the choice between families doesn't see.
 A prediction reads the whole text and costs one table lookup per letter and machine.
 
-A text that is null, empty or without any letter is ``und`` with score 0.
+A text that is null, empty or without any letter is ``und`` with score 0. Equal texts get equal
+predictions; of languages that win equally many choices, the surer one is predicted, then the
+first in alphabetical order.
 """
 
 from __future__ import annotations
@@ -52,11 +54,6 @@ def _trigrams(text: np.ndarray) -> np.ndarray:
     return (joined * np.uint32(2654435761)) >> np.uint32(32 - _BITS)
 
 
-def _frequencies(text: np.ndarray) -> np.ndarray:
-    counts = np.bincount(_trigrams(text), minlength=1 << _BITS).astype(np.float32)
-    return counts / max(1.0, counts.sum())
-
-
 def _machine(rows: np.ndarray, positive: np.ndarray, steps: int = 40_000, weight: float = 1e-4) -> np.ndarray:
     """Weights of a linear support vector machine, scaled so that most margins are beyond 1;
     the last one is the constant."""
@@ -120,12 +117,21 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
                        per_language: int = 1000, families: dict[str, list[str]] = FAMILIES) -> LanguageModel:
-    """Fit on about ``per_language`` random rows of each language; rows without one are left out."""
+    """Fit on about ``per_language`` random rows of each language, 4000 in all at most; rows
+    without one are left out."""
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     sample, _ = sample_per_label(rows.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")), "label", per_language)
-    counted = map_texts(sample, "label", "text", [T.StructField("row", T.BinaryType())], lambda column: [
-        pa.array([_frequencies(t).tobytes() for t in texts(column)], pa.binary())]).collect()
-    vectors = np.array([np.frombuffer(r.row, np.float32) for r in counted], np.float32).reshape(-1, 1 << _BITS)
+
+    def count(column: pa.Array) -> list[pa.Array]:
+        found = [np.unique(_trigrams(t), return_counts=True) for t in texts(column)]
+        return [pa.array([f[0].astype(np.uint16).tobytes() for f in found], pa.binary()),
+                pa.array([f[1].astype(np.uint32).tobytes() for f in found], pa.binary())]
+
+    counted = map_texts(sample, "label", "text", [T.StructField("buckets", T.BinaryType()), T.StructField("times", T.BinaryType())], count).collect()
+    vectors = np.zeros((len(counted), 1 << _BITS), np.float32)
+    for vector, row in zip(vectors, counted):
+        times = np.frombuffer(row.times, np.uint32)
+        vector[np.frombuffer(row.buckets, np.uint16)] = times / max(1, times.sum())
     return LanguageModel(vectors, [r.label for r in counted], families)
 
 
@@ -148,8 +154,9 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "te
     A text goes if it has no letter, or if neither the whole nor any stretch of ``min_bytes`` of
     it scores ``min_score``: the choices that led to its language are then more likely wrong
     than right, as for a language the model doesn't know. A text that mixes known languages has
-    stretches in one of them and stays. Texts shorter than that say too little to be judged by
-    their score. A model that has learned nothing rejects only texts without letters.
+    stretches in one of them and stays. The less text there is, the less its score tells, so the
+    score it needs shrinks with its length below ``min_bytes``. A model that has learned nothing
+    rejects only texts without letters. Repeated rows are judged alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
@@ -158,7 +165,7 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def known(text: np.ndarray, name: str, score: float) -> bool:
         if name == UNDETERMINED:
             return not shared.value.members and _has_letter(text)
-        return score >= min_score or len(text) < min_bytes or any(
+        return score >= min_score * min(1.0, len(text) / min_bytes) or any(
             shared.value.predict(text[k:k + min_bytes])[1] >= min_score for k in range(0, len(text) - min_bytes + 1, min_bytes))
 
     def run(batches):

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 #: Penalties in tokens of padding: for ending a sequence after a sentence, and within one.
 SENTENCE_CUT, WORD_CUT = 1, 16
-_RUN_BYTES, _CACHED_WORDS, _LONGEST_SENTENCE = 4_000_000, 1_500_000, 64
+_RUN_BYTES, _CACHED_WORDS, _LONGEST_SENTENCE = 4_000_000, 700_000, 64
 
 
 class Encoder(dict):
@@ -52,7 +52,7 @@ class Encoder(dict):
         self.stops = [int(np.frombuffer(self[mark], "<u4")[-1]) for mark in ".!?"]
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     @staticmethod
     def _simpler(piece: str) -> tuple[str, str]:
@@ -70,9 +70,12 @@ class Encoder(dict):
         return ids
 
     def learn(self, pieces: set[str]) -> None:
-        if len(self) + len(pieces) > _CACHED_WORDS:
+        new = pieces - self.keys()
+        if len(self) + len(new) > _CACHED_WORDS:
             self.clear()
-        words = list({w for w, _ in map(self._simpler, pieces - self.keys()) if w.isalpha()} - self.keys())
+            new = pieces
+        simple, rest = zip(*map(self._simpler, new)) if new else ((), ())
+        words = list({word for word in simple if word.isalpha()} - self.keys())
         if words:
             ids = self._ids(" ".join(words))
             last = np.flatnonzero(self.ends[ids]) + 1
@@ -80,6 +83,9 @@ class Encoder(dict):
                 whole = ids.tobytes()
                 edges = [0, *(4 * last).tolist()]
                 self.update(zip(words, map(whole.__getitem__, map(slice, edges, edges[1:]))))
+        for piece, word, end in zip(new, simple, rest):
+            if word != piece:
+                self[piece] = self[word] + self[end]
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]

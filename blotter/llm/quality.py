@@ -75,11 +75,16 @@ class QualityModel:
         return float(sigmoid(self.constant + (self.numbers[rows].mean() if len(rows) else 0.0)))
 
 
-def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                      per_label: int = 1500) -> QualityModel:
-    """Fit on about ``per_label`` random rows of each label (1 good, 0 bad); rows without one are left out."""
-    rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
-    sample, counts = sample_per_label(rows, "label", per_label)
+def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      label_col: str = "quality", per_label: int = 1500) -> QualityModel:
+    """Fit on the documents of about ``per_label`` random rows of each label (1 good, 0 bad); labels
+    that are null or without a document are left out.
+
+    The rows are drawn from ``labels`` alone, so no text moves but those of the sample.
+    """
+    given = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    sample, counts = sample_per_label(given, "label", per_label)
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id").select("label", "text")
 
     def count(column: pa.Array) -> list[pa.Array]:
         found = [np.unique(_grams(t), return_counts=True) for t in texts(column)]
