@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -45,7 +46,8 @@ _NEW_LETTERS = [
 _NEW_NUMBERS = [
     (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
     (0x1E5F1, 0x1E5FA)]
-_BLOCK, _CHUNK_BYTES, _CHUNK_ROWS, _CACHED_PIECES, _LONGEST_CACHED = 64, 1_000_000, 500, 200_000, 48
+_BLOCK, _CHUNK_BYTES, _CHUNK_ROWS, _CACHED_PIECES, _LONGEST_CACHED = 64, 1_000_000, 500, 400_000, 48
+_SHORT, _NO_RANK = 40, 1 << 40
 
 
 @lru_cache(1)
@@ -144,6 +146,17 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     size = len(piece)
+    if size <= _SHORT:  # looking at all pairs each time is faster than keeping them in order
+        edges = list(range(size + 1))
+        pairs = [ranks.get(piece[k:k + 2], _NO_RANK) for k in range(size - 1)]
+        while pairs and (least := min(pairs)) < _NO_RANK:
+            k = pairs.index(least)
+            del edges[k + 1], pairs[k]
+            if k < len(pairs):
+                pairs[k] = ranks.get(piece[edges[k]:edges[k + 2]], _NO_RANK)
+            if k:
+                pairs[k - 1] = ranks.get(piece[edges[k - 1]:edges[k + 1]], _NO_RANK)
+        return [ranks[piece[a:b]] for a, b in zip(edges, edges[1:])]
     ends, before = list(range(1, size + 1)), list(range(-1, size))  # of the part that starts there
 
     def pair(a: int) -> None:
@@ -176,7 +189,7 @@ class _Pieces(dict):
         self.ranks = ranks
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = np.array(merge_piece(piece, self.ranks), "<u4").tobytes()
+        ids = struct.pack(f"<{len(tokens := merge_piece(piece, self.ranks))}I", *tokens)
         if len(piece) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_PIECES:
                 self.clear()

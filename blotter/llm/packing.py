@@ -14,6 +14,7 @@ end token. Repeated rows and ids are packed like any others.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import deque
 from collections.abc import Iterator
@@ -31,7 +32,9 @@ from pyspark.sql import types as T
 
 #: Penalties in tokens of padding: for ending a sequence after a sentence, and within one.
 SENTENCE_CUT, WORD_CUT = 1, 16
-_RUN_BYTES, _CACHED_WORDS, _LONGEST_SENTENCE = 4_000_000, 700_000, 64
+_RUN_BYTES, _CACHED_WORDS, _LONGEST_SENTENCE = 4_000_000, 1_200_000, 64
+#: Marks between a letter and a blank.
+_MARKS = [(re.compile(rf"\{mark}(?<=[^\W\d_]\{mark})(?= )"), f" {mark}") for mark in ".,"]
 
 
 class Encoder(dict):
@@ -57,7 +60,7 @@ class Encoder(dict):
     @staticmethod
     def _simpler(piece: str) -> tuple[str, str]:
         """A piece whose tokens, followed by those of the rest, are the given piece's."""
-        if "<|" in piece or "Σ" in piece or not unicodedata.is_normalized("NFC", piece):
+        if "<|" in piece or not piece.isascii() and ("Σ" in piece or not unicodedata.is_normalized("NFC", piece)):
             return piece, ""
         stem = piece.rstrip(punctuation)
         if not stem or not stem[-1].isalpha():
@@ -87,8 +90,18 @@ class Encoder(dict):
             if word != piece:
                 self[piece] = self[word] + self[end]
 
+    @staticmethod
+    def _pieces(text: str | None) -> list[str]:
+        """The pieces of a text; most come in lower case and without the mark that follows them."""
+        text = (text or "").replace("\n", " ")
+        if "<|" not in text and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+            text = text.lower()
+            for mark, apart in _MARKS:
+                text = mark.sub(apart, text)
+        return text.split(" ")
+
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        pieces = list(map(self._pieces, texts))
         self.learn(set().union(*pieces))
         end = end_id.to_bytes(4, "little")
         return [np.frombuffer(b"".join(map(self.__getitem__, p)) + end, "<u4") for p in pieces]
