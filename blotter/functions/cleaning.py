@@ -160,3 +160,9 @@ def usable_position(lat: Column | str, lon: Column | str) -> Column:
     lat, lon = _col(lat), _col(lon)
     return (lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
             & ~((lat == F.lit(0.0)) & (lon == F.lit(0.0))))
+
+
+def valid_position(lat: Column | str, lon: Column | str) -> Column:
+    """Whether a coordinate pair is a place on earth other than the unknown (0, 0)."""
+    lat, lon = _col(lat), _col(lon)
+    return lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import aggregates
-from blotter.plans import analytics, approximate, feed_audit, loading, merge, passengers
+from blotter.plans import analytics, approximate, feed_audit, loading, merge, passengers, repair, series
 from blotter.session import new_run_folder
 from blotter.sources.files import read_curated, write_partitioned
 
@@ -134,6 +134,11 @@ def duplicate_crime_ids_in_main(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.duplicate_crime_ids_in_main(_main(spark, data_dir))
 
 
+def incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series of incidents of one type that are close in place and time."""
+    return series.incident_series(_main(spark, data_dir))
+
+
 # --- loading the main table --------------------------------------------------
 
 def _seeded_target(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str, DataFrame]:
@@ -148,9 +153,7 @@ def _seeded_target(spark: SparkSession, data_dir: str, label: str) -> tuple[str,
 def seed_main_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the main table from the curated seed, partitioned by report date,
     and read it back in curated column order."""
-    run = new_run_folder(spark, "seed")
-    target = posixpath.join(run, "main")
-    loading.seed_main_table(_main(spark, data_dir), target)
+    target = loading.replace_main_table(_main(spark, data_dir), new_run_folder(spark, "seed"), "incident_main_table")
     return read_curated(spark, target)
 
 
@@ -193,6 +196,16 @@ def backfill_all_half_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.appended_rows(spark, target, seed_mark, seed)
 
 
+def recover_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all exports, then append the reports that the date gate kept out for good."""
+    feed = read_input(spark, data_dir, "incident_feed")
+    _, target, _ = _seeded_target(spark, data_dir, "late-reports")
+    repair.load_exports(feed, target)
+    recovered = repair.recover_late_reports(feed, target)
+    log.info("late reports: %s rows appended", recovered.count())
+    return recovered
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main table's latest report date and its row count, as one row."""
     return _main(spark, data_dir).agg(F.max("DATE_REPORTED").alias("mark"),
@@ -287,6 +300,11 @@ def amended_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.amended_reports(_feed(spark, data_dir))
 
 
+def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which case status each report had from when to when."""
+    return feed_audit.case_status_history(_feed(spark, data_dir))
+
+
 def replayed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports delivered again with exactly the same rows."""
     return feed_audit.replayed_exports(_feed(spark, data_dir))

@@ -178,6 +178,20 @@ STREAM_INCREMENTAL_LOAD_SQL = _GATED_FEED + f"""
 SELECT {CURATED_NAMES} FROM gated WHERE passes
 """
 
+RELOAD_AFTER_PARTIAL_APPEND_SQL = _GATED_FEED + f"""
+SELECT {CURATED_NAMES} FROM incident_main
+UNION ALL SELECT {CURATED_NAMES} FROM gated WHERE passes
+"""
+
+RECOVER_LATE_REPORTS_SQL = _GATED_FEED + f""",
+known AS (
+  SELECT CRIME_ID FROM incident_main UNION SELECT CRIME_ID FROM gated WHERE passes),
+lost AS (
+  SELECT *, rank() OVER (PARTITION BY CRIME_ID ORDER BY landed_at DESC, export_id DESC) AS pos
+  FROM curated WHERE DATE_REPORTED IS NOT NULL AND CRIME_ID NOT IN (SELECT CRIME_ID FROM known))
+SELECT DISTINCT {CURATED_NAMES} FROM lost WHERE pos = 1
+"""
+
 UPSERT_LATEST_BY_ID_SQL = f"""
 WITH candidates AS (
   SELECT {curated_select(True)}, 1 AS src, landed_at, export_id FROM incident_feed
@@ -258,6 +272,18 @@ firsts AS (
 SELECT export_id, same_as, rows FROM firsts WHERE export_id <> same_as
 """
 
+CASE_STATUS_HISTORY_SQL = f"""
+WITH replays AS ({REPLAYED_EXPORTS_SQL}),
+delivered AS (
+  SELECT dr_no AS DR_NO, landed_at, max(coalesce(status, '')) AS status
+  FROM incident_feed WHERE export_id NOT IN (SELECT export_id FROM replays) GROUP BY ALL),
+changes AS (
+  SELECT *, lag(status) OVER (PARTITION BY DR_NO ORDER BY landed_at) AS before FROM delivered)
+SELECT DR_NO, status, landed_at AS valid_from,
+  lead(landed_at) OVER (PARTITION BY DR_NO ORDER BY landed_at) AS valid_to
+FROM changes WHERE before IS NULL OR before <> status
+"""
+
 # --- dashboard questions over the main table ---------------------------------
 
 _USABLE = ("LOCATION_LATITUDE IS NOT NULL AND LOCATION_LONGITUDE IS NOT NULL "

@@ -130,3 +130,20 @@ def replayed_exports(feed: DataFrame) -> DataFrame:
     alike = Window.partitionBy("rows", *(f"sum{k}" for k in range(4))).orderBy("landed_at", "export_id")
     return (exports.withColumn("same_as", F.first("export_id").over(alike))
             .where("export_id != same_as").select("export_id", "same_as", "rows"))
+
+
+def case_status_history(feed: DataFrame) -> DataFrame:
+    """Which case status each report had from when to when, as the exports delivered it.
+
+    Exports that repeat an earlier one are left out. A report has one status per delivery
+    time (the greatest text, if its rows differ there; NULL counts as ''), and each unbroken
+    run of one status is a period. Periods neither overlap nor leave gaps, and the last one
+    has no end. Rows are reduced to one per report and delivery time before they are ordered.
+    """
+    replays = replayed_exports(feed).select("export_id")
+    delivered = (_feed(feed).join(replays, "export_id", "left_anti")
+                 .groupBy(F.col("dr_no").alias("DR_NO"), "landed_at")
+                 .agg(F.max(F.coalesce("status", F.lit(""))).alias("status")))
+    order = Window.partitionBy("DR_NO").orderBy("landed_at")
+    changes = delivered.withColumn("before", F.lag("status").over(order)).where("before is null or before != status")
+    return changes.select("DR_NO", "status", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(order).alias("valid_to"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PARTITION_COLUMN
+from blotter.session import new_run_folder
 
 # CSV dialect of the exports: a header row, double quotes doubled inside quoted
 # cells, cells that may span lines, and white space kept as sent (Spark's CSV
@@ -63,10 +64,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
-    """Bind ``name`` to the Parquet files under ``path`` without copying them."""
-    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING parquet OPTIONS (path '{escaped}')")
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog's ``name`` stand for the Parquet files under ``path``.
+
+    If the name stood for an older copy, readers see the new one from now on and the old
+    files stay where they are.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -80,20 +84,31 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.sparkSession.sql(sql)
 
 
+def new_snapshot(folder: str) -> str:
+    """A new path ``<folder>/delivery=<time and a unique suffix>`` for a table's next copy."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return posixpath.join(folder, f"delivery={stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def write_snapshot(df: DataFrame, folder: str) -> str:
     """Write ``df`` as a new snapshot under ``folder`` and return its path.
 
-    Each call writes a fresh partition ``delivery=<time and a unique suffix>``, so
-    ``folder`` itself opens as Parquet, with one value of ``delivery`` per snapshot.
+    Each call writes a fresh ``delivery`` partition, so ``folder`` itself opens as Parquet.
     A newer copy supersedes an older one without deleting it; expiring old
     snapshots is left to the storage's retention rules.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    path = posixpath.join(folder, f"delivery={stamp}-{uuid.uuid4().hex[:8]}")
+    path = new_snapshot(folder)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to a new folder in shared storage and read it back, which ends its lineage."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def sql_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Set one SQL setting inside the block and restore it afterwards."""

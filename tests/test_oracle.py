@@ -44,6 +44,7 @@ READ_ONLY = {
     "duplicate_crime_ids_in_main": (jobs.duplicate_crime_ids_in_main, sql.DUPLICATE_CRIME_IDS_IN_MAIN_SQL),
     "replayed_exports": (jobs.replayed_exports, sql.REPLAYED_EXPORTS_SQL),
     "amended_reports": (jobs.amended_reports, sql.AMENDED_REPORTS_SQL),
+    "case_status_history": (jobs.case_status_history, sql.CASE_STATUS_HISTORY_SQL),
     "export_delivery_summary": (jobs.export_delivery_summary, sql.EXPORT_DELIVERY_SUMMARY_SQL),
     "feed_code_conflicts": (jobs.feed_code_conflicts, sql.FEED_CODE_CONFLICTS_SQL),
     "upper_median_by_column": (jobs.upper_median_by_column, sql.UPPER_MEDIAN_BY_COLUMN_SQL),
@@ -57,6 +58,7 @@ WRITING = {
     "daily_incident_load": (jobs.daily_incident_load, sql.DAILY_INCIDENT_LOAD_SQL),
     "historical_backfill": (jobs.historical_backfill, sql.HISTORICAL_BACKFILL_SQL),
     "backfill_all_half_years": (jobs.backfill_all_half_years, sql.BACKFILL_ALL_HALF_YEARS_SQL),
+    "recover_late_reports": (jobs.recover_late_reports, sql.RECOVER_LATE_REPORTS_SQL),
     "upsert_latest_by_id": (jobs.upsert_latest_by_id, sql.UPSERT_LATEST_BY_ID_SQL),
 }
 

@@ -23,7 +23,7 @@ from blotter.schemas import RAW_COLUMNS, STAGED_COLUMNS
 from blotter.sources.files import (
     read_csv_inferred,
     read_sheet_exports,
-    register_parquet_table,
+    publish_table,
     scan_table,
     sql_over_view,
     write_csv,
@@ -105,7 +105,7 @@ def test_missing_values(spark):
 def test_tables_and_views(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     spark.range(5).withColumn("d", F.lit("x")).write.parquet(path)
-    register_parquet_table(spark, "staged_export", path)
+    publish_table(spark, "staged_export", path)
     assert scan_table(spark, "staged_export").count() == 5
     out = sql_over_view(spark.range(3), "small", "SELECT sum(id) AS s FROM small")
     assert out.first()["s"] == 3
