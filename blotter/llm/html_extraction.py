@@ -1,22 +1,23 @@
 """Extract the main text of web pages by a minimum cut between content and boilerplate.
 
 A page is cut into blocks of text at its block elements. A linear classifier weighs each
-block's surroundings (element names, words in class and id), its share of link text and its
-length; the weight becomes the capacity of an edge to the content or the boilerplate
+block's surroundings (element names, whole names in class and id), its share of link text and
+its length; the weight becomes the capacity of an edge to the content or the boilerplate
 terminal. Blocks that follow each other, and blocks below the same element, are joined by
-smoothness edges. Names such as sidebar, and forms, don't count against the blocks inside if
+smoothness edges, weaker ones where their surroundings differ. Names such as sidebar, and forms, don't count against the blocks inside if
 the element wraps the page's main content. The minimum cut labels all blocks of a page at once, so a short paragraph
 stays with the article around it and a long notice doesn't.
 
 Null and empty pages give an empty text. Unclosed and cut-off markup is read as far as it
-goes; scripts, styles and comments are never text.
+goes, in time that grows with its length however deep it is nested; scripts, styles and
+comments are never text. Equal pages give equal texts.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,8 +27,8 @@ from pyspark.sql import types as T
 from blotter.llm.frames import map_texts
 
 _PIECES = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$)|[^<]+|<""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("script style noscript template svg math head iframe object canvas audio video".split())
@@ -43,11 +44,18 @@ REPEATED = set("p li dt dd tr td th option".split())
 #: What each surrounding element adds to a block's weight; below 0 speaks for boilerplate.
 ELEMENTS = {"article": 6, "main": 5, "nav": -20, "footer": -20, "aside": -20, "form": -20, "menu": -20, "button": -20,
             "select": -20, "textarea": -20, "dialog": -20, "header": -4}
-#: The same for words in class, id and role.
+#: The same for names in class, id and role. A name speaks for boilerplate if it consists of
+#: such words and of words for parts of a page: "cookie-banner" and "site-footer" do,
+#: "market-share" and "has-sidebar" don't.
 NAMES = dict.fromkeys("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup
 promo promotion recommended related reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split(), -20)
 NAMES |= dict.fromkeys("article body content entry main post story text".split(), 3)
+PARTS = set("""area bar block bottom box button buttons container content desktop div footer form global head header
+inline inner item items left link links list main mobile outer overlay page panel post posts primary reader right secondary
+section site slot text title top unit user wrap wrapper x""".split())
+#: Elements whose ids name their text, not their place on the page.
+TITLED = set("h1 h2 h3 h4 h5 h6 p li dt dd".split())
 LINKS, LENGTH, START = -6.0, 0.01, -0.5
 FOLLOWING, RELATED = 1.0, 0.5
 
@@ -93,17 +101,40 @@ def weigh(elements: list[Element]) -> list[float]:
     return weights
 
 
+def name_weights(element: str, attributes: str) -> tuple[float, float]:
+    """What the names of an element add to the weight of its blocks: for and against them."""
+    good: set[str] = set()
+    bad: set[str] = set()
+    for kind, *values in _NAMED.findall(attributes):
+        if kind.lower() == "id" and element in TITLED:
+            continue
+        for name in "".join(values).split():
+            words = [w.lower() for w in _WORDS.findall(name)]
+            blamed = {w for w in words if NAMES.get(w, 0) < 0}
+            good.update(w for w in words if NAMES.get(w, 0) > 0)
+            if blamed and all(w in blamed or w in PARTS for w in words):
+                bad |= blamed
+    return sum(NAMES[w] for w in good), sum(NAMES[w] for w in bad)
+
+
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
-    # Open elements: name, number, inside an article, hidden, inside a link.
-    stack = [("", 0, False, False, False)]
+    # Open elements: name, number, inside an article, hidden, inside a link, and the name and
+    # number of the innermost block element. Then how many of each name are open.
+    stack = [("", 0, False, False, False, "", 0)]
+    opened = Counter()
     elements = [Element(0, "", 0.0, 0.0)]
     blocks = [Block(0)]
     place = 0
 
     def border() -> None:
-        around = next(e for e in reversed(stack) if e[0] in BLOCKS or not e[0])
-        blocks.append(Block(around[1]))
+        blocks.append(Block(stack[-1][6]))
+
+    def close(name: str) -> None:
+        while True:
+            opened[stack[-1][0]] -= 1
+            if stack.pop()[0] == name:
+                return
 
     while found := _PIECES.match(page, place):
         place = found.end()
@@ -112,35 +143,36 @@ def read_blocks(page: str) -> list[Block]:
             piece = found[0]
             if piece[0] != "<" or piece == "<":
                 if stack[-1][0] == "head" and piece.strip():
-                    stack.pop()
+                    close("head")
                 if not stack[-1][3]:
                     blocks[-1].parts.append(piece)
                     blocks[-1].linked += len(piece) * stack[-1][4]
                     elements[stack[-1][1]].size += len(piece.strip())
             continue
         if stack[-1][0] == "head" and not found[1] and name not in IN_HEAD:
-            stack.pop()
+            close("head")
         if name == "br":
             blocks[-1].parts.append(" ")
         if name in VOID:
             continue
         if found[1]:
-            if any(e[0] == name for e in stack):
-                while stack.pop()[0] != name:
-                    pass
+            if opened[name]:
+                close(name)
         else:
-            if name in REPEATED and name in (inner := [e[0] for e in stack if e[0] in BLOCKS][-1:]):
-                while stack.pop()[0] != inner[0]:
-                    pass
-            _, parent, article, hidden, link = stack[-1]
-            words = {w for n in _NAMED.findall(found[3]) for w in _WORDS.findall(n.lower())}
-            named = [NAMES.get(w, 0) for w in words]
-            blame = 0 if name in ("html", "body") else sum(n for n in named if n < 0)
+            if name in REPEATED and stack[-1][5] == name:
+                close(name)
+            _, parent, article, hidden, link, *around = stack[-1]
+            praise, blame = name_weights(name, found[3]) if found[3] else (0, 0)
+            if name in ("html", "body"):
+                blame = 0
             weight = 0 if name == "header" and article else ELEMENTS.get(name, 0)
             if name == "form":
                 weight, blame = 0, blame + weight
-            elements.append(Element(parent, name, weight + sum(n for n in named if n > 0), blame))
-            stack.append((name, len(elements) - 1, article or name in ("article", "main"), hidden or name in HIDDEN, link or name == "a"))
+            elements.append(Element(parent, name, weight + praise, blame))
+            if name in BLOCKS:
+                around = name, len(elements) - 1
+            stack.append((name, len(elements) - 1, article or name in ("article", "main"), hidden or name in HIDDEN, link or name == "a", *around))
+            opened[name] += 1
             if name in RAW:
                 end = re.compile(rf"</{name}\b", re.I).search(page, place)
                 inside = page[place:end.start() if end else len(page)]
@@ -215,7 +247,10 @@ def main_text(page: str) -> str:
     blocks = read_blocks(page)
     found = [b.text() for b in blocks]
     weights = [START + b.weight + LINKS * min(1.0, b.linked / len(t)) + min(3.0, LENGTH * len(t)) for b, t in zip(blocks, found)]
-    edges = [(k, k + 1, FOLLOWING) for k in range(len(blocks) - 1)]
+
+    def alike(a: int, b: int) -> float:
+        return 1 / (1 + abs(blocks[a].weight - blocks[b].weight) / 2)
+    edges = [(k, k + 1, FOLLOWING * alike(k, k + 1)) for k in range(len(blocks) - 1)]
     last: dict[int, int] = {}
     for k, block in enumerate(blocks):
         if block.parent in last:

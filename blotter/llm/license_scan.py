@@ -3,15 +3,17 @@
 A template is a notice's wording with markup: ``[...]`` is optional and ``{n}``
 stands for one to n words of any kind. It is compiled to an automaton over words and
 accepts a place in a text only if all mandatory words stand there in order, with
-nothing else between them. Words are runs of letters, digits and characters beyond
+nothing else between them. Where a text breaks off inside a long wording, its first
+``CUT_OFF`` words are enough. A notice right after "not" doesn't count. Words are runs of letters, digits and characters beyond
 ASCII, with A-Z lower-cased, so punctuation and line breaks never matter.
 
-Null and empty texts have no words, no labels and score 0.
+Null and empty texts have no words, no labels and score 0. Repeated rows are scanned alike.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -19,34 +21,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from blotter.llm.frames import map_texts
+from blotter.llm.license_texts import BSD, CC0, ISC, MIT, MOZILLA, UNLICENSE, creative_commons, gnu, under
 from blotter.llm.words import ALPHANUMERIC, runs, texts, word_numbers, word_spans
 
 #: Phrases that name a license wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-_GPL = ("licensed under the [terms of the] [gnu] general public license [as published by the free software foundation] [either] version {0}",
-        "free software you can redistribute it and or modify it under the terms of the gnu general public license as published "
-        "by the free software foundation [inc] either version {0} of the license or at your option any later version",
-        "gnu general public license [as published by the free software foundation [inc]] [either] version {0} [of the license]",
-        "version {0} of the gnu general public license", "gnu general public license v{0}")
-_CC = ("licensed under [a] [the] [creative commons] [attribution] cc {0} 4 0",
-       "licensed under [a] [the] [creative commons] {1} 4 0 [international] [license]",
-       "creative commons {1} 4 0 [international] [public] [license]")
-
-#: The wordings of each license's notice, published and short ones; each begins with two mandatory words.
+#: The wordings of each license's text and notices.
 TEMPLATES = {
-    "apache-2.0": ("licensed under the apache license [version] 2 0", "apache license version 2 0"),
-    "cc-by-4.0": tuple(t.format("by", "attribution") for t in _CC),
-    "cc-by-nc-4.0": tuple(t.format("by nc", "attribution noncommercial") for t in _CC),
-    "cc-by-sa-4.0": tuple(t.format("by sa", "attribution sharealike") for t in _CC),
-    "gpl-2.0": tuple(t.format(2) for t in _GPL),
-    "gpl-3.0": tuple(t.format(3) for t in _GPL),
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files [the software] to deal in the software without restriction", "mit license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met",),
+    "apache-2.0": (*under("apache license [version] 2 0"), "apache license version 2 0 january 2004"),
+    **creative_commons("by", "attribution"),
+    **creative_commons("by nc", "attribution noncommercial"),
+    **creative_commons("by sa", "attribution sharealike"),
+    "cc0-1.0": (CC0,),
+    "gpl-2.0": gnu("", "2", "june 1991"),
+    "gpl-3.0": gnu("", "3", "29 june 2007"),
+    "lgpl-2.1": gnu("lesser", "2 1", "february 1999"),
+    "lgpl-3.0": gnu("lesser", "3", "29 june 2007"),
+    "agpl-3.0": gnu("affero", "3", "19 november 2007"),
+    "mpl-2.0": (MOZILLA, *under("mozilla public license [version] [v] 2 0")),
+    "mit": (MIT, *under("mit license")),
+    "isc": (ISC, *under("isc license")),
+    "bsd": (BSD,),
+    "unlicense": (UNLICENSE,),
     "proprietary": ("all rights reserved [by {4}] [no part of {12} may be reproduced]",),
 }
+#: How many words of a wording count where the text ends inside it.
+CUT_OFF = 18
 #: This label doesn't hold where another license's notice begins within so many words after it.
 RESERVED, GRANTED_WITHIN = "proprietary", 20
 
@@ -84,8 +85,9 @@ class Automaton:
             (self.start if k < 0 else self.after[k]).add(state)
         return {state}
 
-    def match(self, words: list[str]) -> int:
-        """How many of the first words the longest accepted wording takes; 0 if none."""
+    def match(self, words: list[str], whole: bool = True) -> int:
+        """How many of the first words the longest accepted wording takes; 0 if none. Without
+        ``whole``, the text ends after these words and may break off inside a wording."""
         longest, live = 0, self.start
         for k, word in enumerate(words):
             taken = {s for s in live if self.reads[s] in (None, word)}
@@ -94,6 +96,9 @@ class Automaton:
             if taken & self.accepts:
                 longest = k + 1
             live = set().union(*(self.after[s] for s in taken))
+        else:
+            if not whole and len(words) >= CUT_OFF:
+                return len(words)
         return longest
 
 
@@ -110,7 +115,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and score, the share of the text's words that belong to a notice or phrase."""
     known = [(len(p.split()), _number(p), p, label) for p, label in phrases.items()]
     automata = [(label, Automaton(t)) for label, wordings in templates.items() for t in wordings]
-    anchors = {_number(" ".join(a.anchor)) for _, a in automata}
+    by_anchor = defaultdict(list)
+    for label, automaton in automata:
+        by_anchor[_number(" ".join(automaton.anchor))].append((automaton, label))
     longest = max((len(a.reads) for _, a in automata), default=0)
 
     def scan(text: np.ndarray) -> tuple:
@@ -133,11 +140,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     places.append(k)
                     base.add(label)
                     taken.update(range(k, k + size))
-        for number in anchors:
+        for number in by_anchor:
             for k in np.flatnonzero(sized[2] == np.uint64(number)).tolist():
                 near = words(k, longest)
-                for label, automaton in automata:
-                    if size := automaton.match(near):
+                if k and words(k - 1, 1) == ["not"]:
+                    continue
+                for automaton, label in by_anchor[number]:
+                    if size := automaton.match(near, whole=k + longest < count):
                         found.append((label, k, k + size))
                         taken.update(range(k, k + size))
         grants = [first for label, first, _ in found if label != RESERVED]
