@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import aggregates
-from blotter.plans import analytics, approximate, feed_audit, loading, merge, passengers, repair, series
+from blotter.plans import (age_summaries, analytics, approximate, feed_audit, loading, map_cells, merge, passengers, repair,
+                           series)
 from blotter.session import new_run_folder
-from blotter.sources.files import read_curated, write_partitioned
+from blotter.sources.files import read_curated, stored, write_partitioned
 
 
 log = logging.getLogger(__name__)
@@ -139,6 +140,21 @@ def incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.incident_series(_main(spark, data_dir))
 
 
+def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells whose neighbourhood holds more incidents than chance would give."""
+    return map_cells.significant_hotspots(read_input(spark, data_dir, "incident_cases"))
+
+
+def adaptive_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map tiles of at most 200 incidents each, small where incidents are dense."""
+    return map_cells.adaptive_map_tiles(read_input(spark, data_dir, "incident_cases"))
+
+
+def victim_age_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median victim age of every month, quarter and year, from stored daily summaries."""
+    return age_summaries.median_age_by_period(stored(age_summaries.daily_age_summaries(_main(spark, data_dir)), "daily-ages"))
+
+
 # --- loading the main table --------------------------------------------------
 
 def _seeded_target(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str, DataFrame]:
