@@ -18,7 +18,7 @@ from blotter.operators import aggregates
 from blotter.plans import (age_summaries, analytics, approximate, feed_audit, loading, map_cells, merge, passengers, repair,
                            series)
 from blotter.session import new_run_folder
-from blotter.sources.files import read_curated, stored, write_partitioned
+from blotter.sources.files import read_curated, sql_over_view, stored, write_partitioned
 
 
 log = logging.getLogger(__name__)
@@ -224,8 +224,8 @@ def recover_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main table's latest report date and its row count, as one row."""
-    return _main(spark, data_dir).agg(F.max("DATE_REPORTED").alias("mark"),
-                                      F.count(F.lit(1)).alias("rows"))
+    return sql_over_view(_main(spark, data_dir), "loaded_reports",
+                         "SELECT max(DATE_REPORTED) AS mark, count(*) AS rows FROM loaded_reports")
 
 
 def _seed_mark(spark: SparkSession, data_dir: str):

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.missing import drop_missing
 from blotter.functions.cleaning import hour_of_time, usable_position
 from blotter.operators.aggregates import upper_medians
 
@@ -95,7 +96,7 @@ def survival_classifier(passengers: DataFrame, folds: int = 5) -> DataFrame:
     Missing Age, Fare and SibSp are filled with the upper median of the
     training values. Returns id, probability of survival and the prediction.
     """
-    people = passengers.where(F.col("Survived").isNotNull()).dropDuplicates(["PassengerId"])
+    people = drop_missing(passengers, "Survived").dropDuplicates(["PassengerId"])
     people = people.withColumn("held_out", F.pmod(F.col("PassengerId"), F.lit(folds)) == 0)
     train = people.where(~F.col("held_out"))
     fills = upper_medians(train, SURVIVAL_FILLED)

@@ -32,14 +32,15 @@ CSV_OPTIONS: dict[str, str] = {"header": "true", "quote": '"', "escape": '"', "m
 
 
 def read_sheet_exports(spark: SparkSession, location: str | list[str],
-                       schema: T.StructType | None = None) -> DataFrame:
+                       schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read one or more CSV exports of a sheet with one header row.
 
     Without ``schema`` every column is text and named by the header, so a
     reordered or wider export still binds by name. With ``schema`` the header
-    must match it (``enforceSchema`` off).
+    must match it (``enforceSchema`` off). A file whose cells may hold line breaks
+    is read by one task; without ``multi_line`` a large file is split among many.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
@@ -47,13 +48,13 @@ def read_sheet_exports(spark: SparkSession, location: str | list[str],
     return reader.csv(location)
 
 
-def read_csv_inferred(spark: SparkSession, location: str | list[str]) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, location: str | list[str], multi_line: bool = True) -> DataFrame:
     """Read a CSV file with a header and let Spark infer the column types.
 
     Inference costs an extra pass; pass a schema to ``read_sheet_exports`` for
-    large inputs.
+    large inputs. ``multi_line`` as there.
     """
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(location)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("inferSchema", "true").csv(location)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

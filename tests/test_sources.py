@@ -123,3 +123,17 @@ def test_passenger_file_is_imputed(spark, scratch_dir):
                                    "SibSp": "bigint", "Survived": "bigint"}
     assert sorted(map(tuple, filled.collect())) == [
         (22.5, 7.25, None, 3, 0, 1), (40.0, 80.0, None, 1, 2, 1), (40.0, 80.0, None, 2, 1, 0)]
+
+
+def test_large_files_without_line_breaks_in_cells_are_split(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "sheet.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("a,b\n" + "".join(f"{k},x\n" for k in range(20_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = read_sheet_exports(spark, path, multi_line=False)
+        assert split.rdd.getNumPartitions() > 3 and split.count() == 20_000
+        assert read_sheet_exports(spark, path).count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
