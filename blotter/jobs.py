@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import aggregates
-from blotter.plans import (age_summaries, analytics, approximate, feed_audit, loading, map_cells, merge, passengers, repair,
-                           series)
+from blotter.plans import (age_summaries, analytics, approximate, feed_audit, loading, map_cells, merge, passengers, release,
+                           repair, series)
 from blotter.session import new_run_folder
 from blotter.sources.files import read_curated, sql_over_view, stored, write_partitioned
 
@@ -155,6 +155,13 @@ def victim_age_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_summaries.median_age_by_period(stored(age_summaries.daily_age_summaries(_main(spark, data_dir)), "daily-ages"))
 
 
+def public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main table for the public, with details coarsened until five reports share them."""
+    released, withheld = release.public_release(_main(spark, data_dir))
+    log.info("public release: rows by level %s, %s withheld", dict(released.groupBy("level").count().collect()), withheld)
+    return released
+
+
 # --- loading the main table --------------------------------------------------
 
 def _seeded_target(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str, DataFrame]:

@@ -460,3 +460,21 @@ SELECT Pclass, Sex, count(DISTINCT PassengerId) AS passengers,
   CAST(count(DISTINCT PassengerId) FILTER (WHERE Survived = 1) AS DOUBLE) / count(DISTINCT PassengerId) AS survival_rate
 FROM passengers WHERE Survived IS NOT NULL GROUP BY ALL
 """
+
+_RELEASE_LEVELS = [
+    ("AREA_ID, REPORT_DISTRICT_ID, month, age_band, VICTIM_SEX", "AREA_ID, REPORT_DISTRICT_ID, month, age_band, VICTIM_SEX"),
+    ("AREA_ID, month, age_band, VICTIM_SEX", "AREA_ID, NULL, month, age_band, VICTIM_SEX"),
+    ("AREA_ID, year, age_band, VICTIM_SEX", "AREA_ID, NULL, year, age_band, VICTIM_SEX"),
+    ("AREA_ID, year", "AREA_ID, NULL, year, NULL, NULL"),
+]
+PUBLIC_RELEASE_SQL = f"""
+WITH rest1 AS (
+  SELECT CRIME_ID, CRIME_TYPE_ID, AREA_ID, REPORT_DISTRICT_ID, VICTIM_SEX, {_AGE_BAND} AS age_band,
+    date_trunc('month', DATE_OCCURRENCE)::DATE AS month, date_trunc('year', DATE_OCCURRENCE)::DATE AS year
+  FROM (SELECT DISTINCT * FROM incident_main)),
+""" + ",\n".join(f"""level{k} AS (SELECT *, count(DISTINCT CRIME_ID) OVER (PARTITION BY {group}) AS reports FROM rest{k}),
+rest{k + 1} AS (SELECT * EXCLUDE (reports) FROM level{k} WHERE reports < 5)""" for k, (group, _) in enumerate(_RELEASE_LEVELS, 1)) + "\n" + (
+    " UNION ALL ".join(f"SELECT {k}::INTEGER, {told}, CRIME_TYPE_ID FROM level{k} WHERE reports >= 5"
+                       for k, (_, told) in enumerate(_RELEASE_LEVELS, 1))).replace(
+    "SELECT 1::INTEGER, AREA_ID, REPORT_DISTRICT_ID, month, age_band, VICTIM_SEX",
+    "SELECT 1::INTEGER AS level, AREA_ID, REPORT_DISTRICT_ID, month AS period, age_band, VICTIM_SEX", 1) + "\n"

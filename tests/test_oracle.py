@@ -42,6 +42,7 @@ READ_ONLY = {
     "blank_value_profile": (jobs.blank_value_profile, sql.BLANK_VALUE_PROFILE_SQL),
     "unparseable_dates_quarantine": (jobs.unparseable_dates_quarantine, sql.UNPARSEABLE_DATES_QUARANTINE_SQL),
     "duplicate_crime_ids_in_main": (jobs.duplicate_crime_ids_in_main, sql.DUPLICATE_CRIME_IDS_IN_MAIN_SQL),
+    "public_release": (jobs.public_release, sql.PUBLIC_RELEASE_SQL),
     "replayed_exports": (jobs.replayed_exports, sql.REPLAYED_EXPORTS_SQL),
     "amended_reports": (jobs.amended_reports, sql.AMENDED_REPORTS_SQL),
     "case_status_history": (jobs.case_status_history, sql.CASE_STATUS_HISTORY_SQL),
