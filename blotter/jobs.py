@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import aggregates
-from blotter.plans import (age_summaries, analytics, approximate, feed_audit, loading, map_cells, merge, passengers, release,
-                           repair, series)
+from blotter.plans import (addresses, age_summaries, analytics, approximate, feed_audit, loading, map_cells, merge,
+                           passengers, release, repair, series)
 from blotter.session import new_run_folder
 from blotter.sources.files import read_curated, sql_over_view, stored, write_partitioned
 
@@ -150,6 +150,11 @@ def adaptive_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_cells.adaptive_map_tiles(read_input(spark, data_dir, "incident_cases"))
 
 
+def locate_unmapped_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents without a usable position, placed by the nearest known address."""
+    return addresses.locate_unmapped_incidents(read_input(spark, data_dir, "incident_cases"))
+
+
 def victim_age_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median victim age of every month, quarter and year, from stored daily summaries."""
     return age_summaries.median_age_by_period(stored(age_summaries.daily_age_summaries(_main(spark, data_dir)), "daily-ages"))

@@ -478,3 +478,26 @@ rest{k + 1} AS (SELECT * EXCLUDE (reports) FROM level{k} WHERE reports < 5)""" f
                        for k, (_, told) in enumerate(_RELEASE_LEVELS, 1))).replace(
     "SELECT 1::INTEGER, AREA_ID, REPORT_DISTRICT_ID, month, age_band, VICTIM_SEX",
     "SELECT 1::INTEGER AS level, AREA_ID, REPORT_DISTRICT_ID, month AS period, age_band, VICTIM_SEX", 1) + "\n"
+
+# DuckDB counts edits in bytes, so each letter beyond ASCII stands as one mark while they are counted.
+_LETTERS = "regexp_replace({}, '[^\\x00-\\x7F]', '~', 'g')"
+LOCATE_UNMAPPED_INCIDENTS_SQL = f"""
+WITH rows AS (
+  SELECT CRIME_ID, {_LOC} AS loc, LOCATION_LATITUDE AS lat, LOCATION_LONGITUDE AS lon,
+    coalesce(NOT isnan(lat) AND NOT isnan(lon) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0), false) AS placed
+  FROM incident_cases),
+places AS (
+  SELECT loc, lat, lon, count(*) AS n FROM rows WHERE placed AND loc IS NOT NULL GROUP BY ALL),
+known AS (
+  SELECT *, sum(n) OVER (PARTITION BY loc) AS reports FROM places
+  QUALIFY row_number() OVER (PARTITION BY loc ORDER BY n DESC, lat, lon) = 1),
+wanted AS (SELECT DISTINCT loc FROM rows WHERE NOT placed AND loc IS NOT NULL),
+near AS (
+  SELECT w.loc, k.loc AS address, levenshtein({_LETTERS.format('w.loc')}, {_LETTERS.format('k.loc')}) AS edits, k.lat, k.lon, k.reports
+  FROM wanted w JOIN known k ON split_part(w.loc, ' ', 1) = split_part(k.loc, ' ', 1) AND split_part(w.loc, ' ', -1) = split_part(k.loc, ' ', -1)),
+best AS (
+  SELECT * FROM near WHERE edits <= 2
+  QUALIFY row_number() OVER (PARTITION BY loc ORDER BY edits, reports DESC, address) = 1)
+SELECT CRIME_ID, r.loc, address, edits::INTEGER AS edits, b.lat AS latitude, b.lon AS longitude
+FROM rows r LEFT JOIN best b ON r.loc = b.loc WHERE NOT placed
+"""

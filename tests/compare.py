@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("incident_feed", "incident_history", "incident_main", "passengers")
+TABLES = ("incident_feed", "incident_history", "incident_main", "incident_cases", "passengers")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

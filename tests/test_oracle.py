@@ -43,6 +43,7 @@ READ_ONLY = {
     "unparseable_dates_quarantine": (jobs.unparseable_dates_quarantine, sql.UNPARSEABLE_DATES_QUARANTINE_SQL),
     "duplicate_crime_ids_in_main": (jobs.duplicate_crime_ids_in_main, sql.DUPLICATE_CRIME_IDS_IN_MAIN_SQL),
     "public_release": (jobs.public_release, sql.PUBLIC_RELEASE_SQL),
+    "locate_unmapped_incidents": (jobs.locate_unmapped_incidents, sql.LOCATE_UNMAPPED_INCIDENTS_SQL),
     "replayed_exports": (jobs.replayed_exports, sql.REPLAYED_EXPORTS_SQL),
     "amended_reports": (jobs.amended_reports, sql.AMENDED_REPORTS_SQL),
     "case_status_history": (jobs.case_status_history, sql.CASE_STATUS_HISTORY_SQL),
