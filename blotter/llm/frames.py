@@ -1,4 +1,4 @@
-"""How operators run numpy code on a table's texts, and where they keep tables."""
+"""How operators run numpy code on a table's texts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from blotter.llm.words import by_size
-from blotter.sources.files import stored
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: Sequence[StructField],
