@@ -1,4 +1,4 @@
-"""Delete runs of lines that stand in an earlier document already, with DataFrame functions only.
+"""Delete runs of lines that stand earlier already, in another document or the same, with DataFrame functions only.
 
 The lines of all documents form sequences of line numbers, and every line starts a suffix.
 Suffixes are grouped by their first line, then by their first 2, 4, 8 ... lines: a step joins
@@ -17,6 +17,7 @@ Asian script, count as a word.
 
 Documents are ordered by id, then by a hash of their text. Blank lines don't count and go with
 a text that loses lines. Rows with equal id and text are one document and are treated alike.
+A line said over and over is a run that begins one line earlier too, so only the first one stays.
 Null and empty texts stay as they are. A text may lose all lines and is then empty.
 """
 
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 
 from blotter.sources.files import stored
 
-
 _SPACE = " \t\r\f\v\u00a0\u3000"
 #: Plain ranges, since a regular expression tests them much faster than names of scripts.
 _EAST = r"\u2E80-\u2FFF\u3001-\u9FFF\uF900-\uFAFF\uFF00-\uFFFF\x{20000}-\x{3FFFF}"
