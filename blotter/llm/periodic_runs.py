@@ -154,7 +154,8 @@ def find_runs(texts_words: list[np.ndarray], min_repeats: int = 4, min_words: in
         return np.zeros((0, 4), np.int64)
     repeating[-1] = True
     words, text_of = words[repeating[text_of]], text_of[repeating[text_of]]
-    levels, found = compress(words), []
+    # Words that stood at a multiple of their distance may not any more, so none may be left.
+    levels, found = compress(words), [np.zeros((0, 3), np.int64)]
     for place, period in _candidates(words, longest, min_repeats):
         after = common_length(levels, place, place + period, forward=True)
         before = common_length(levels, place - 1, place + period - 1, forward=False)

@@ -67,6 +67,13 @@ def test_runs_equal_plain_search(spark, monkeypatch):
     assert periodic_runs.collapse_runs(make(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("others", range(5))
+def test_equal_distances_without_a_run(others):
+    """A word that comes back at equal distances, though nothing repeats, after so many other words."""
+    text = np.array([1, 2, 1, 3, 1, 4, 1, 5])
+    assert periodic_runs.find_runs([np.arange(10, 10 + others), text]).shape == (0, 4)
+
+
 @pytest.mark.parametrize("top", [2, 5, 64])
 def test_grammar_compares_places_exactly(monkeypatch, top):
     monkeypatch.setattr(periodic_runs, "_SMALLEST_TOP", top)
