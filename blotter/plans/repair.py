@@ -65,10 +65,11 @@ def recover_late_reports(feed: DataFrame, target: str) -> DataFrame:
     ones once. A second run appends nothing. Returns the appended rows.
     """
     known = read_main_table(feed.sparkSession, target).select("CRIME_ID").distinct()
-    lost = (normalize_export(feed, carry=("export_id", "landed_at")).where(F.col(PARTITION_COLUMN).isNotNull())
-            .join(known, "CRIME_ID", "left_anti"))
-    latest = lost.groupBy("CRIME_ID").agg(F.max(F.struct("landed_at", "export_id")).alias("latest"))
-    rows = (lost.join(latest, "CRIME_ID").where("landed_at = latest.landed_at and export_id = latest.export_id")
+    delivered = normalize_export(feed, carry=("export_id", "landed_at")).where(F.col(PARTITION_COLUMN).isNotNull())
+    # Lost numbers are found without the other columns; whole rows are only looked up for them.
+    latest = stored(delivered.groupBy("CRIME_ID").agg(F.max(F.struct("landed_at", "export_id")).alias("latest"))
+                    .join(known, "CRIME_ID", "left_anti"), "lost-reports")
+    rows = (delivered.join(latest, "CRIME_ID").where("landed_at = latest.landed_at and export_id = latest.export_id")
             .select(*CURATED_COLUMNS).distinct())
     rows = stored(conform_curated(rows), "late-reports")  # read before the append changes the table
     write_partitioned(rows, target)

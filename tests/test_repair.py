@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import feed_audit, loading, repair
 from blotter.schemas import CURATED_COLUMNS, FEED_COLUMNS
-from blotter.sources.files import read_curated, write_partitioned
+from blotter.sources.files import read_curated, sql_conf, write_partitioned
 from test_loading import curated
 
 D = dt.date
@@ -115,3 +115,10 @@ def test_stopped_compaction_loses_nothing(spark, scratch_dir, monkeypatch, after
     assert by_id(spark.table(name)) == rows
     assert repair.compact_partitions(spark, name).count() == 3 - after
     assert by_id(spark.table(name)) == rows and spark.table(name).columns[-1] == CURATED_COLUMNS[1]
+
+
+def test_whole_rows_are_not_shuffled_to_their_marks(spark, capsys):
+    with sql_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        loading.gate_feed(feed(spark, EXPORTS), None).explain()
+    plan = capsys.readouterr().out.split("BroadcastExchange")
+    assert len(plan) == 2 and "Exchange" not in plan[0]
