@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.plans.loading import conform_curated
@@ -21,21 +21,18 @@ def latest_by_id(feed: DataFrame, main: DataFrame) -> DataFrame:
     (``landed_at``, then ``export_id``), else its row in ``main``.
 
     Feed rows are blank-filled and normalized like the daily load, without the
-    date gate. Candidates from both sources get a priority; the best priority
-    per id comes from a pre-aggregated ``groupBy`` and is joined back (AQE
-    splits a hot id in that join, or broadcasts the best priorities when they
-    are small). Exact repeats then collapse in one de-duplication. The result
-    can still hold two rows for an id; ``check_unique_ids`` rejects those.
+    date gate. Candidates from both sources get a priority and are shuffled once,
+    by id; that brings together the best priority per id and exact repeats, which
+    collapse. Rows without an id are left out. The result can still hold two rows
+    for an id; ``check_unique_ids`` rejects those.
     """
     feed_rows = normalize_export(feed, carry=("export_id", "landed_at")).select(
         *CURATED_COLUMNS, delivery_priority(F.col("landed_at"), F.col("export_id")).alias("priority"))
     main_rows = conform_curated(main).select(
         *CURATED_COLUMNS, F.lit(None).cast(PRIORITY_TYPE).alias("priority"))
-    candidates = feed_rows.unionByName(main_rows)
-    best = (candidates.groupBy("CRIME_ID").agg(F.max("priority").alias("best"))
-            .withColumnRenamed("CRIME_ID", "best_id"))
-    same = (candidates["CRIME_ID"] == best["best_id"]) & candidates["priority"].eqNullSafe(best["best"])
-    kept = candidates.join(best, same, "left_semi")
+    candidates = feed_rows.unionByName(main_rows).where(F.col("CRIME_ID").isNotNull())
+    best = F.max("priority").over(Window.partitionBy("CRIME_ID"))
+    kept = candidates.withColumn("best", best).where(F.col("priority").eqNullSafe(F.col("best")))
     return kept.dropDuplicates([*CURATED_COLUMNS, "priority"]).select(*CURATED_COLUMNS)
 
 

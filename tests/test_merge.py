@@ -8,6 +8,7 @@ import pytest
 
 from blotter.plans.merge import ConflictingVersionsError, check_unique_ids, latest_by_id
 from blotter.schemas import CURATED_SCHEMA, FEED_COLUMNS
+from blotter.sources.files import sql_conf
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", export_id bigint, landed_at timestamp_ntz"
 
@@ -46,3 +47,11 @@ def test_conflicting_versions_are_rejected(spark):
     main = spark.createDataFrame([main_row("5", "OP"), main_row("5", "CL")], CURATED_SCHEMA)
     with pytest.raises(ConflictingVersionsError, match="'1'|'5'"):
         check_unique_ids(latest_by_id(feed, main))
+
+
+def test_rows_are_shuffled_once(spark, capsys):
+    feed = spark.createDataFrame([feed_row("1", "OP", 10, 2)], FEED_SCHEMA)
+    main = spark.createDataFrame([main_row("1", "UN")], CURATED_SCHEMA)
+    with sql_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        latest_by_id(feed, main).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
