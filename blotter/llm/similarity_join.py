@@ -10,7 +10,7 @@ estimate of the index rows and of chance meetings picks the cheaper allocation p
 
 Shingles that many texts share, such as those of license lines, are left out of the parts,
 or they would bring unrelated texts together. Similar sets differ as little without them, so
-nothing is lost; which ones they are is estimated from a sample and only bears on the cost.
+nothing is lost. Which ones they are is counted over all texts.
 
 Sets also meet by chance, the more the larger the corpus. A sketch of each set, the parity of
 its shingles in each of some buckets, tells most such meetings: sketches differ in at most as
@@ -30,7 +30,7 @@ null; every row is judged by its own text.
 from __future__ import annotations
 
 from fractions import Fraction
-from math import exp
+from math import ceil, exp
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,8 @@ from blotter.sources.files import stored
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 2_000_000
 #: Rows of met sets that a task merges before it passes them on.
 ROWS_HELD = 500_000
+#: Counters for shingles, and the parts in which they are added up.
+BUCKETS, BUCKET_PARTS = 1 << 20, 64
 
 
 def shingle_set(text: np.ndarray, size: int) -> np.ndarray:
@@ -176,18 +178,56 @@ def _slices(batches, rows: int = 1000):
 
 
 def common_shingles(docs: DataFrame, text_col: str, shingle_words: int, documents: int,
-                    sample: int = 10_000, least: int = 10) -> np.ndarray:
-    """The shingles of at least ``least`` texts in a sample of about ``sample``."""
+                    share: float = 0.001, least: int = 10) -> np.ndarray:
+    """The shingles of at least ``share`` of all ``documents``, and of ``least`` of them.
+
+    Every text is counted, in two passes. The first counts shingles by the bucket their hash falls
+    into; a shingle is at most as frequent as its bucket, so the second pass only counts the
+    shingles of full buckets one by one, and few of them are shuffled.
+    """
+    least = max(least, ceil(share * documents))
+
+    def fill(batches):
+        counts = np.zeros(BUCKETS, np.uint32)
+        for batch in _slices(batches):
+            for text in texts(batch.column(0)):
+                counts[_bucket(shingle_set(text, shingle_words))] += np.uint32(1)
+        parts = counts.reshape(BUCKET_PARTS, -1)
+        some = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([parts[k].tobytes() for k in some], pa.binary())], names=["part", "counts"])
+
+    def add_up(batches):
+        sums = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(
+            [np.packbits(c >= least).tobytes() for c in sums.values()], pa.binary())], names=["part", "full"])
+
+    chosen = docs.select(text_col)
+    full = np.zeros((BUCKET_PARTS, BUCKETS // BUCKET_PARTS), bool)
+    for row in chosen.mapInArrow(fill, "part bigint, counts binary").repartition("part").mapInArrow(add_up, "part bigint, full binary").collect():
+        full[row.part] = np.unpackbits(np.frombuffer(row.full, np.uint8))
+    if not full.any():
+        return np.zeros(0, np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(full))
+
     def shingled(batches):
+        wanted = np.unpackbits(shared.value).astype(bool)
         for batch in _slices(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([
-                np.zeros(0, np.int64), *(shingle_set(t, shingle_words).view(np.int64) for t in texts(batch.column(0)))]))], names=["shingle"])
+            sets = (shingle_set(t, shingle_words) for t in texts(batch.column(0)))
+            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s[wanted[_bucket(s)]] for s in sets)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["shingle", "times"])
 
-    chosen = docs.select(text_col).where(F.rand(11) < sample / max(1, documents))
-    often = chosen.mapInArrow(shingled, "shingle bigint").groupBy("shingle").count().where(F.col("count") >= least)
+    often = chosen.mapInArrow(shingled, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     return np.sort(np.array([r.shingle for r in often.select("shingle").collect()], np.int64).view(np.uint64))
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    """The bucket that each shingle is counted in."""
+    return (shingles & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
 def _node(shingles: np.ndarray) -> int:
     """One number for a set, the same for equal sets."""
     return int(mix(shingles).sum().view(np.int64))
