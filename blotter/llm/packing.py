@@ -17,8 +17,9 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from itertools import filterfalse
 from string import punctuation
 from zlib import crc32
 
@@ -32,7 +33,11 @@ from pyspark.sql import types as T
 
 #: Penalties in tokens of padding: for ending a sequence after a sentence, and within one.
 SENTENCE_CUT, WORD_CUT = 1, 16
-_RUN_BYTES, _CACHED_WORDS, _LONGEST_SENTENCE = 4_000_000, 1_200_000, 64
+_RUN_BYTES, _LONGEST_SENTENCE = 4_000_000, 64
+#: What remembered words may take, about, and what each takes besides its characters.
+_HELD_BYTES, _WORD_BYTES = 100_000_000, 150
+#: Characters of text that are encoded at once, and unknown words that are tokenized at once.
+_CHARS_AT_ONCE, _WORDS_AT_ONCE = 1_000_000, 10_000
 #: Marks between a letter and a blank.
 _MARKS = [(re.compile(rf"\{mark}(?<=[^\W\d_]\{mark})(?= )"), f" {mark}") for mark in ".,"]
 
@@ -43,11 +48,15 @@ class Encoder(dict):
     The tokenizer never joins text across blanks, and it treats punctuation after a letter
     by itself and upper case as lower case; that makes most pieces known.
     Unknown words are tokenized together and told apart by the tokens that end a word.
+
+    Most words are rare, so when those remembered take too much memory, only the ones that came
+    again stay. Memory thus doesn't grow with the number of texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
+        self.held, self.again = 0, set()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -72,14 +81,24 @@ class Encoder(dict):
         self[piece] = ids = self[simple] + self[rest] if simple != piece else self._ids(piece).tobytes()
         return ids
 
+    @staticmethod
+    def _size(pieces: Collection[str]) -> int:
+        return sum(map(len, pieces)) + _WORD_BYTES * len(pieces)
+
     def learn(self, pieces: set[str]) -> None:
-        new = pieces - self.keys()
-        if len(self) + len(new) > _CACHED_WORDS:
+        new = set(filterfalse(self.__contains__, pieces))
+        self.held += self._size(new)
+        if self.held > _HELD_BYTES // 2:
+            self.again |= pieces - new
+        if self.held > _HELD_BYTES:
+            kept = {piece: self[piece] for piece in self.again}
             self.clear()
-            new = pieces
+            self.update(kept)
+            self.held, self.again = self._size(kept) + self._size(new), set()
         simple, rest = zip(*map(self._simpler, new)) if new else ((), ())
-        words = list({word for word in simple if word.isalpha()} - self.keys())
-        if words:
+        unknown = list({word for word in simple if word.isalpha() and word not in self})
+        for k in range(0, len(unknown), _WORDS_AT_ONCE):
+            words = unknown[k:k + _WORDS_AT_ONCE]
             ids = self._ids(" ".join(words))
             last = np.flatnonzero(self.ends[ids]) + 1
             if len(last) == len(words):
@@ -101,10 +120,15 @@ class Encoder(dict):
         return text.split(" ")
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        pieces = list(map(self._pieces, texts))
-        self.learn(set().union(*pieces))
         end = end_id.to_bytes(4, "little")
-        return [np.frombuffer(b"".join(map(self.__getitem__, p)) + end, "<u4") for p in pieces]
+        sizes = np.cumsum([len(t or "") for t in texts]) // _CHARS_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        found = []
+        for a, b in zip(edges, edges[1:]):
+            pieces = list(map(self._pieces, texts[a:b]))
+            self.learn(set().union(*pieces))
+            found += [np.frombuffer(b"".join(map(self.__getitem__, p)) + end, "<u4") for p in pieces]
+        return found
 
 
 @lru_cache(1)
